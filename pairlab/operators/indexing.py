@@ -39,3 +39,25 @@ def dense_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     return (numbered.join(offsets, ["_pid", *group_cols])
             .withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first"))
             .drop("_pid", "_mono", "_n", "_first", "_offset"))
+
+
+def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str,
+                name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over rows up to and including this one.
+
+    Rows are ordered by ``order_cols`` within each group (the order key must be unique in a
+    group).  Like ``dense_index``, the work is spread by range partitioning and partition
+    offsets instead of one window per group.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    keys = [*group_cols, *order_cols]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = (df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    local = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    parted = parted.withColumn("_local", F.sum(value_col).over(local))
+    totals = parted.groupBy("_pid", *group_cols).agg(F.sum(value_col).alias("_tot"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
+    return (parted.join(offsets.select("_pid", *group_cols, "_offset"), ["_pid", *group_cols])
+            .withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset"))
