@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import names, pixels
+from ..session import ship_package
 
 
 def usable(df: DataFrame) -> F.Column:
@@ -32,6 +33,7 @@ def labelled(images: DataFrame) -> DataFrame:
 
 def usable_images(images: DataFrame) -> DataFrame:
     """Labelled usable images: ``image_id, split, class_key, data``."""
+    ship_package(images.sparkSession)
     return labelled(images).where(usable(images)).select("image_id", "split", "class_key", "data")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import names, pixels, png
+from ..session import ship_package
 from .catalog import current_files
 
 DECODED = T.StructType([
@@ -63,6 +64,7 @@ def decode_content(df: DataFrame, on_error: str = "fail", content_col: str = "co
     """
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
+    ship_package(df.sparkSession)
     d = _decode(F.col(content_col), F.lit(on_error == "fail")).alias("_d")
     keep = [c for c in df.columns if c != content_col]
     return df.select(*keep, d).select(*keep, "_d.*")
@@ -120,6 +122,7 @@ _standardize = _per_image(lambda img, h, w: pixels.to_rgba(pixels.resize(img, h,
 
 
 def _apply(decoded: DataFrame, udf, p1: int = 0, p2: int = 0, keep_mode: bool = False) -> DataFrame:
+    ship_package(decoded.sparkSession)
     img = udf("height", "width", "channels", "data", F.lit(p1), F.lit(p2)).alias("_i")
     cols = ["path", "_i.height", "_i.width", "_i.channels"]
     if keep_mode:

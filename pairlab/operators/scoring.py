@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions import network, pixels
 from . import checkpoints as ck
+from ..session import ship_package
 from .indexing import running_sum
 
 EMBEDDED = T.StructType([
@@ -27,6 +28,7 @@ EMBEDDED = T.StructType([
 def embed_with(images: DataFrame, models: list, id_col: str = "image_id", data_col: str = "data") -> DataFrame:
     """Embed every usable image with every model of ``models`` (see ``checkpoints.collect_models``)."""
     spark = images.sparkSession
+    ship_package(spark)
     outs = []
     for group in ck.model_groups(models):
         bc = spark.sparkContext.broadcast(group)
@@ -171,6 +173,7 @@ def blocked_knn(queries: DataFrame, candidates: DataFrame, k: int, kind: str = "
     the best ``k`` per query, and a final top-``k`` merges the blocks.  No pair of rows is
     ever materialised, and ties go to the smaller candidate id.
     """
+    ship_package(queries.sparkSession)
     qn = max(1, queries.count())
     cn = max(1, candidates.count())
     qa = max(1, int(np.ceil(qn / block_rows)))
@@ -209,3 +212,96 @@ def blocked_knn(queries: DataFrame, candidates: DataFrame, k: int, kind: str = "
     w = Window.partitionBy("g", "image_id").orderBy("distance", "neighbor_id")
     return (part.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .withColumnRenamed("g", group_col))
+
+
+ASSIGNED = T.StructType([
+    T.StructField("g", T.StringType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("vec", T.ArrayType(T.DoubleType())),
+    T.StructField("list", T.IntegerType()),
+])
+
+
+def ivf_knn(queries: DataFrame, candidates: DataFrame, k: int, probe_share: float = 0.3, min_probes: int = 2,
+            min_candidates_factor: int = 8, seed: int = 0, max_centroid_values: int = 5_000_000) -> DataFrame:
+    """Approximate ``k`` nearest candidates by L1 distance with an inverted-file index.
+
+    Per group, about sqrt(n) candidates chosen by keyed hash serve as list centroids; every
+    candidate joins the list of its nearest centroid.  A query probes its nearest lists,
+    at least ``probe_share`` of them and enough to hold ``min_candidates_factor * k``
+    candidates, and exact distances are computed only against those lists, so the work
+    grows as n^1.5 instead of n^2.  Returned distances are exact for the returned pairs.
+    """
+    from ..functions.hashing import keyed_hash
+
+    spark = queries.sparkSession
+    ship_package(spark)
+    sizes = {r["g"]: r["n"] for r in candidates.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return spark.createDataFrame([], "g string, image_id bigint, neighbor_id bigint, distance double, rank int")
+    lists = {g: max(1, int(round(np.sqrt(n)))) for g, n in sizes.items()}
+    top = max(lists.values())
+    w = Window.partitionBy("g").orderBy(keyed_hash(seed, "centroid", "id"), "id")
+    picked = (candidates.withColumn("r", F.row_number().over(w)).where(F.col("r") <= top)
+              .select("g", "r", "vec").collect())
+    cents: dict = {}
+    for r in picked:
+        if r["r"] <= lists[r["g"]]:
+            cents.setdefault(r["g"], []).append((r["r"] - 1, np.asarray(r["vec"], dtype=np.float64)))
+    total = sum(len(v) * len(v[0][1]) for v in cents.values())
+    if total > max_centroid_values:
+        raise ValueError("too many list centroids to broadcast; raise max_centroid_values or split the groups")
+    bc = spark.sparkContext.broadcast({g: np.stack([c for _, c in sorted(v, key=lambda t: t[0])]) for g, v in cents.items()})
+
+    def assign(batches):
+        cm = bc.value
+        for pdf in batches:
+            out = []
+            for g, part in pdf.groupby("g"):
+                vec = np.stack(part["vec"].to_numpy())
+                d = np.abs(vec[:, None, :] - cm[g][None, :, :]).sum(axis=2)
+                out.append(pd.DataFrame({"g": g, "id": part["id"].to_numpy(), "vec": list(vec),
+                                         "list": d.argmin(axis=1).astype(np.int32)}))
+            if out:
+                yield pd.concat(out)
+
+    assigned = candidates.select("g", "id", "vec").mapInPandas(assign, ASSIGNED)
+    path = _tmp_table(spark, "ivf-lists")
+    assigned.write.parquet(path)
+    assigned = spark.read.parquet(path)
+    counts = {}
+    for r in assigned.groupBy("g", "list").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts.setdefault(r["g"], {})[r["list"]] = r["n"]
+    bc_counts = spark.sparkContext.broadcast(counts)
+
+    def probe(batches):
+        cm, cn = bc.value, bc_counts.value
+        for pdf in batches:
+            out = []
+            for g, part in pdf.groupby("g"):
+                vec = np.stack(part["vec"].to_numpy())
+                d = np.abs(vec[:, None, :] - cm[g][None, :, :]).sum(axis=2)
+                sizes_g = np.array([cn.get(g, {}).get(i, 0) for i in range(cm[g].shape[0])])
+                need_probes = max(min_probes, int(np.ceil(probe_share * cm[g].shape[0])))
+                for qid, row in zip(part["id"].to_numpy(), d):
+                    order = np.argsort(row, kind="stable")
+                    cum = np.cumsum(sizes_g[order])
+                    enough = int(np.searchsorted(cum, min(cum[-1], min_candidates_factor * k))) + 1
+                    for li in order[:max(need_probes, enough)]:
+                        out.append((g, int(qid), int(li)))
+            if out:
+                yield pd.DataFrame(out, columns=["g", "qid", "list"])
+
+    probes = queries.select("g", "id", "vec").mapInPandas(probe, "g string, qid long, list int")
+    qv = queries.select("g", F.col("id").alias("qid"), F.col("vec").alias("qvec"))
+    cand = probes.join(assigned, ["g", "list"]).join(qv, ["g", "qid"])
+    dist = F.aggregate(F.zip_with("qvec", "vec", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda s, x: s + x)
+    scored = cand.select("g", F.col("qid").alias("image_id"), F.col("id").alias("neighbor_id"), dist.alias("distance"))
+    w2 = Window.partitionBy("g", "image_id").orderBy("distance", "neighbor_id")
+    return scored.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
+
+
+def _tmp_table(spark, name: str) -> str:
+    from ..session import fresh_dir
+
+    return fresh_dir(spark, name)

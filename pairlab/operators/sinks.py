@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import png
+from ..session import ship_package
 
 
 def _write_atomic(dest: str, payload: bytes) -> None:
@@ -32,6 +33,7 @@ def write_png_files(df: DataFrame, root: str, target_col: str = "target") -> Dat
 
     Lazy like any transformation: the files are written when the result is computed.
     """
+    ship_package(df.sparkSession)
     schema = T.StructType([*df.schema.fields, T.StructField("bytes", T.LongType())])
     cols = df.columns
 

@@ -117,6 +117,26 @@ def nearest_train_images(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
                     (F.col("qc") == F.col("nc")).alias("same_class")))
 
 
+def _side(emb: DataFrame, split: str) -> DataFrame:
+    return emb.where(F.col("split") == split).select(
+        F.col("model_id").alias("g"), F.col("image_id").alias("id"), F.col("embedding").alias("vec"))
+
+
+def approx_nearest_train_images(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Like ``nearest_train_images`` but through an inverted-file index, for large collections."""
+    emb = _labelled_embeddings(spark, tables_dir)
+    out = fresh_dir(spark, "approx-nearest-train-images")
+    emb.write.parquet(os.path.join(out, "embeddings"))
+    emb = spark.read.parquet(os.path.join(out, "embeddings"))
+    nn = sc.ivf_knn(_side(emb, "test"), _side(emb, "train"), k)
+    cls = emb.select("model_id", "image_id", "class_key").distinct()
+    return (nn.withColumnRenamed("g", "model_id")
+            .join(cls.withColumnRenamed("class_key", "qc"), ["model_id", "image_id"])
+            .join(cls.withColumnRenamed("image_id", "neighbor_id").withColumnRenamed("class_key", "nc"), ["model_id", "neighbor_id"])
+            .select("model_id", "image_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance",
+                    (F.col("qc") == F.col("nc")).alias("same_class")))
+
+
 def pixel_nearest_neighbor_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest train image by raw-pixel L1 distance for every test image, and whether classes agree."""
     u = cf.usable_images(tables.class_images(spark, tables_dir))

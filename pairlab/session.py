@@ -55,3 +55,33 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """
     path = os.path.join(shared_root(spark), "pairlab", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``pairlab`` importable by the session's Python workers, once per application.
+
+    Tasks unpickle functions defined in this package, so the workers need it on their path
+    even when the driver runs from another directory.  The package is zipped into a fresh
+    folder under the shared root and added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg)
+    folder = fresh_dir(spark, "package")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "pairlab.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -19,6 +19,7 @@ from ..functions import network, pixels
 from ..operators import history as hist
 from ..operators.checkpoints import collect_models
 from ..operators.sinks import write_png_files
+from ..session import ship_package
 from ..sources.tables import IMAGE_FILES, RUN_METRICS
 from .tables import batch_path, read_batches, write_once
 from .tracker import track_paths
@@ -29,6 +30,7 @@ DEFAULT_MAX_FILES = 16
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
                  max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """A stream over the Parquet files landing anywhere under ``landing_dir``, oldest first."""
+    ship_package(spark)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .option("recursiveFileLookup", "true").parquet(landing_dir))
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import names
 from ..operators.raw_images import decode_content
+from ..session import ship_package
 
 STATE = T.StructType([
     T.StructField("la", T.LongType()),
@@ -70,6 +71,7 @@ def _micros(c: str) -> F.Column:
 
 def track_paths(landed: DataFrame, on_error: str = "drop") -> DataFrame:
     """Change rows of the per-path current version from a stream of raw listing rows."""
+    ship_package(landed.sparkSession)
     prepared = landed.select(
         "path", _micros("landed_at").alias("la"), _micros("modification_time").alias("mt"),
         F.sha2("content", 256).alias("digest"), "length", "content",
