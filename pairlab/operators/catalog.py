@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import names
+from ..session import shared_root
 from .indexing import dense_index
 
 VERSION_FIELDS = ("landed_at", "modification_time", "content")
@@ -39,9 +40,46 @@ def current_files(files: DataFrame, with_versions: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
+def current_listing(files: DataFrame, with_versions: bool = False) -> DataFrame:
+    """Current version of each path without moving file content through a shuffle.
+
+    One scan reduces every row to fixed-width keys and a SHA-256 digest; that small table is
+    checkpointed, and all ordering, counting and version work runs on it.  Only paths whose
+    newest ``(landed_at, modification_time)`` is held by two different contents (rare, but
+    possible) need the bytes themselves, and only then is content read a second time,
+    for those paths alone.  Returns ``path, modification_time, landed_at, length, digest``
+    (and ``versions``).
+    """
+    shared_root(files.sparkSession)
+    keyed = files.select("path", "landed_at", "modification_time", "length",
+                         F.sha2("content", 256).alias("digest")).checkpoint(eager=True)
+    top = keyed.groupBy("path").agg(F.max(F.struct("landed_at", "modification_time")).alias("t"))
+    at_top = keyed.join(top, "path").where(
+        (F.col("landed_at") == F.col("t.landed_at")) & (F.col("modification_time") == F.col("t.modification_time")))
+    per = at_top.groupBy("path").agg(
+        F.count_distinct("digest").alias("n_top"), F.max("landed_at").alias("landed_at"),
+        F.max("modification_time").alias("modification_time"), F.max("length").alias("length"),
+        F.max("digest").alias("digest"))
+    out = per.where(F.col("n_top") == 1).select("path", "modification_time", "landed_at", "length", "digest")
+    tied = per.where(F.col("n_top") > 1).select("path", F.col("landed_at").alias("tl"), F.col("modification_time").alias("tm"))
+    if not tied.isEmpty():
+        resolved = (files.join(tied, "path")
+                    .where((F.col("landed_at") == F.col("tl")) & (F.col("modification_time") == F.col("tm")))
+                    .groupBy("path").agg(F.max(F.struct("content", "length", "landed_at", "modification_time")).alias("v"))
+                    .select("path", F.col("v.modification_time").alias("modification_time"),
+                            F.col("v.landed_at").alias("landed_at"), F.col("v.length").alias("length"),
+                            F.sha2(F.col("v.content"), 256).alias("digest")))
+        out = out.unionByName(resolved)
+    if with_versions:
+        versions = keyed.select("path", "landed_at", "modification_time", "digest").distinct().groupBy("path").agg(
+            F.count(F.lit(1)).alias("versions"))
+        out = out.join(versions, "path")
+    return out
+
+
 def list_raw_files(files: DataFrame) -> DataFrame:
     """Current files with collection, name, split, size, times and version count."""
-    cur = current_files(files, with_versions=True)
+    cur = current_listing(files, with_versions=True)
     coll = names.collection("path")
     return cur.select(
         "path", coll.alias("collection"), names.file_name("path").alias("file_name"),
@@ -67,8 +105,7 @@ def file_name_keys(files: DataFrame) -> DataFrame:
 def file_catalog_as_of(files: DataFrame, as_of: str) -> DataFrame:
     """The folder as it stood at ``as_of``: the current version of each path landed by then."""
     landed = files.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    return current_files(landed.select("path", "landed_at", "modification_time", "length", "content")).select(
-        "path", "landed_at", "modification_time", "length")
+    return current_listing(landed).select("path", "landed_at", "modification_time", "length")
 
 
 # Chunking rule of the micro-batch feeder: N paths into chunks of N div (n_bucket + 1) + 1.
@@ -94,10 +131,9 @@ def bucket_file_list(files: DataFrame, n_bucket: int = DEFAULT_N_BUCKET) -> Data
 def duplicate_file_content(files: DataFrame) -> DataFrame:
     """Groups of current, non-empty paths holding byte-identical content.
 
-    Contents are grouped by SHA-256 digest and length, so only 40 bytes per file shuffle.
+    Contents are grouped by SHA-256 digest and length, so no file content is shuffled.
     """
-    cur = current_files(files).where(F.col("length") > 0)
-    keyed = cur.select("path", "length", F.sha2("content", 256).alias("digest"))
+    keyed = current_listing(files).where(F.col("length") > 0).select("path", "length", "digest")
     groups = keyed.groupBy("digest", "length").agg(
         F.count(F.lit(1)).alias("n_paths"), F.sort_array(F.collect_list("path")).alias("paths"))
     return groups.where("n_paths >= 2").select(
@@ -117,14 +153,17 @@ def file_class_key_conflicts(files: DataFrame) -> DataFrame:
 def merge_daily_file_batches(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply the listing one landing day at a time to a catalog keyed by path.
 
-    Returns ``(report, catalog)``.  Per day, each path's greatest version of the day is
+    Returns ``(report, catalog)``; the catalog lists path, times, length and content digest.
+    Per day, each path's greatest version of the day is
     compared with the greatest version stored by earlier days: a new path is an insert, a
     greater version an update, an equal or older one leaves the catalog unchanged.  The
     whole replay is one windowed pass over ``(path, day)``, so it costs the same for one
     day or a thousand; ``catalog`` is the state after the last day.
     """
+    # Versions of different days differ in landed_at, so comparing (landed_at,
+    # modification_time) decides every insert, update and no-op; content never has to move.
     daily = (files.withColumn("day", F.to_date("landed_at"))
-             .groupBy("path", "day").agg(F.max(version_key()).alias("v")))
+             .groupBy("path", "day").agg(F.max(F.struct("landed_at", "modification_time")).alias("v")))
     before = Window.partitionBy("path").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     stored = F.max("v").over(before)
     marked = daily.withColumn("stored", stored).withColumn(
@@ -135,5 +174,5 @@ def merge_daily_file_batches(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count_if(F.col("kind") == "updated").alias("updated"),
         F.count_if(F.col("kind") == "unchanged").alias("unchanged"))
         .select("day", *(F.col(c).cast("long").alias(c) for c in ("inserted", "updated", "unchanged"))))
-    catalog = current_files(files)
+    catalog = current_listing(files)
     return report, catalog
