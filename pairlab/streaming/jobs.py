@@ -24,7 +24,7 @@ from ..sources.tables import IMAGE_FILES, RUN_METRICS
 from .tables import batch_path, read_batches, write_once
 from .tracker import track_paths
 
-DEFAULT_MAX_FILES = 16
+DEFAULT_MAX_FILES = 32
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
