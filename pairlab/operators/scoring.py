@@ -44,7 +44,9 @@ def embed_with(images: DataFrame, models: list, id_col: str = "image_id", data_c
                     e = network.encode(layers, x, preset)
                     yield pd.DataFrame({"model_id": mid, "image_id": ids, "embedding": list(e)})
 
-        outs.append(images.select(F.col(id_col).alias(id_col), data_col).mapInPandas(run, EMBEDDED))
+        id_type = images.schema[id_col].dataType
+        schema = T.StructType([EMBEDDED["model_id"], T.StructField("image_id", id_type), EMBEDDED["embedding"]])
+        outs.append(images.select(F.col(id_col).alias(id_col), data_col).mapInPandas(run, schema))
     if not outs:
         return spark.createDataFrame([], EMBEDDED)
     out = outs[0]

@@ -209,23 +209,34 @@ def stream_embed_landed_images(spark: SparkSession, landing_dir: str, params: Da
     def embed(batches):
         _, preset, layers = bc.value
         for pdf in batches:
-            embs = []
-            for h, w, c, data, key in zip(pdf["height"], pdf["width"], pdf["channels"], pdf["data"], pdf["class_key"]):
-                if key is None or data is None:
-                    embs.append(None)
-                    continue
-                img = pixels.to_rgba(pixels.resize(pixels.as_hwc(data, int(h), int(w), int(c)), pixels.STD_SIZE, pixels.STD_SIZE))
-                x = pixels.model_input(img[None]).astype(np.float64)
-                embs.append(network.encode(layers, x, preset)[0])
+            embs = [None] * len(pdf)
+            keep = [i for i, (key, data) in enumerate(zip(pdf["class_key"], pdf["data"])) if key is not None and data is not None]
+            if keep:
+                imgs = [pixels.to_rgba(pixels.resize(pixels.as_hwc(pdf["data"].iloc[i], int(pdf["height"].iloc[i]),
+                                                                   int(pdf["width"].iloc[i]), int(pdf["channels"].iloc[i])),
+                                                     pixels.STD_SIZE, pixels.STD_SIZE)) for i in keep]
+                e = network.encode(layers, pixels.model_input(np.stack(imgs)).astype(np.float64), preset)
+                for j, i in enumerate(keep):
+                    embs[i] = e[j]
             yield pd.DataFrame({"path": pdf["path"], "la": pdf["la"], "mt": pdf["mt"], "digest": pdf["digest"],
                                 "class_key": pdf["class_key"], "embedding": embs})
 
+    rejects_root = os.path.join(out_dir, "rejects")
+
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        write_once(df.mapInPandas(embed, EMB_ROWS), batch_path(root, batch_id))
+        df = df.persist()
+        try:
+            write_once(df.drop("status", "target", "length").mapInPandas(embed, EMB_ROWS), batch_path(root, batch_id))
+            reason = (F.when(F.col("length") == 0, "empty").when(F.col("target").isNull(), "no_class")
+                      .when(F.col("status") != "ok", "undecodable"))
+            write_once(df.select("path", reason.alias("reason"), "length").where(F.col("reason").isNotNull()),
+                       batch_path(rejects_root, batch_id))
+        finally:
+            df.unpersist()
 
     changes = track_paths(read_landing(spark, landing_dir, IMAGE_FILES, max_files), "drop")
-    _run(changes.select("path", "la", "mt", "digest", "class_key", "height", "width", "channels", "data")
-         .writeStream.foreachBatch(per_batch), out_dir)
+    _run(changes.select("path", "la", "mt", "digest", "class_key", "height", "width", "channels", "data",
+                        "status", "target", "length").writeStream.foreachBatch(per_batch), out_dir)
     emb = read_batches(spark, root, "path string, la bigint, mt bigint, digest string, class_key string, "
                                     "embedding array<double>")
     cur = emb.groupBy("path").agg(F.max(F.struct("la", "mt", "digest", "class_key", "embedding")).alias("v"))

@@ -60,3 +60,27 @@ def test_counts_feed_and_volume(spark, odd):
     exp = files.groupBy(F.to_date("landed_at").alias("day")).agg(F.count("*").alias("f"), F.sum("length").alias("b"),
                                                                   F.count_distinct("path").alias("p")).collect()
     assert {r.day: (r.f, r.b, r.p) for r in exp} == {d: (r.files, r.bytes, r.paths) for d, r in vol.items()}
+
+
+def test_embedding_stream_matches_batch_embedding(spark, odd):
+    """Streamed embeddings equal the batch path: standardise, then embed with the same checkpoint."""
+    import numpy as np
+
+    from pairlab.operators import checkpoints as ck
+    from pairlab.operators import scoring as sc
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing = _land(spark, tables.image_files(spark, odd), "landed_at", os.path.join(work, "landing"))
+    params = tables.model_params(spark, odd)
+    got = {r.path: r for r in jobs.stream_embed_landed_images(spark, landing, params, "m-reg-0419",
+                                                                os.path.join(work, "emb"), max_files=7).collect()}
+    std = raw_images.standardize_raw_images(spark, odd, out_dir=os.path.join(work, "std"))
+    manifest = {r.path: r.class_key for r in raw_images.file_raw_images_by_class(spark, odd).collect()}
+    models = [m for m in ck.collect_models(params) if m[0] == "m-reg-0419"]
+    want = {r.image_id: r.embedding for r in sc.embed_with(
+        std.select(F.col("path").alias("image_id"), "data"), models).collect()}
+    assert set(got) == set(manifest)
+    for path, row in got.items():
+        assert row.class_key == manifest[path]
+        if path in want:
+            assert np.allclose(row.embedding, want[path], atol=1e-12)
