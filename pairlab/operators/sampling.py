@@ -93,7 +93,7 @@ class PairSampler:
     # ----------------------------------------------------------------- draws
     def sample_classes(self) -> DataFrame:
         """``split, seq, cls, m``: the sampled classes, ``seq`` 1..n in random order."""
-        c = self.classes()
+        c = self.items.groupBy("split", "cls").agg(F.count(F.lit(1)).alias("m"))
         h = keyed_hash(self.seed, "class", "split", "cls")
         w = Window.partitionBy("split").orderBy(h, F.col("cls"))
         top = max(self.num_pos.values()) if self.num_pos else 0

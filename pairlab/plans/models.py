@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import network
+
 from ..operators import checkpoints as ck
 from ..operators import class_folders as cf
 from ..operators import scoring as sc
@@ -22,6 +25,49 @@ FROM model_params
 """
 
 
+def _spec_values() -> str:
+    """The preset layer table as DuckDB ``VALUES`` rows, generated from the network spec."""
+    rows = [f"('{preset}', '{name}', {list(shape)})" for preset, layers in network.PRESET_LAYERS.items()
+            for name, shape in layers.items()]
+    return ", ".join(rows)
+
+
+def _expected_case() -> str:
+    parts = [f"WHEN '{preset}' THEN {sum(int(np.prod(s)) for k, s in layers.items() if k not in network.RUNNING_STATS)}"
+             for preset, layers in network.PRESET_LAYERS.items()]
+    return "CASE preset " + " ".join(parts) + " END"
+
+
+CHECKPOINT_INVENTORY_SQL = f"""
+WITH spec(preset, layer, need_shape) AS (VALUES {_spec_values()}),
+p AS (SELECT DISTINCT ON (model_id, layer) * FROM model_params),
+j AS (SELECT p.*, s.need_shape FROM p LEFT JOIN spec s USING (preset, layer)),
+a AS (SELECT model_id, max(preset) AS preset, max(epoch) AS epoch, count(*) AS layers, sum(len(vals)) AS params,
+             sum(CASE WHEN layer IN {tuple(network.RUNNING_STATS)} THEN 0 ELSE len(vals) END) AS trainable,
+             count(*) FILTER (WHERE need_shape IS NOT NULL AND shape = need_shape
+                              AND len(vals) = list_reduce(shape, lambda x, y: x * y)) AS good,
+             list(layer) AS have
+      FROM j GROUP BY model_id),
+n AS (SELECT preset, list(layer) AS need, count(*) AS n_need FROM spec GROUP BY preset)
+SELECT model_id, preset, epoch, layers::BIGINT AS layers, params::BIGINT AS params, trainable::BIGINT AS trainable,
+       ({_expected_case()})::BIGINT AS expected,
+       coalesce(layers = n_need AND good = n_need, false) AS complete,
+       coalesce(list_sort(list_filter(need, lambda x: NOT list_contains(have, x))), []::VARCHAR[]) AS missing
+FROM a LEFT JOIN n USING (preset)
+"""
+
+AVERAGE_CHECKPOINTS_SQL = f"""
+WITH inv AS ({CHECKPOINT_INVENTORY_SQL}),
+p AS (SELECT DISTINCT ON (model_id, layer) m.* FROM model_params m JOIN inv USING (model_id)
+      WHERE inv.complete AND m.preset = 'regularized'),
+e AS (SELECT model_id, layer, shape, unnest(range(len(vals))) AS pos, unnest(vals) AS v FROM p),
+g AS (SELECT layer, pos, avg(v::DOUBLE) AS v, count(DISTINCT model_id) AS models FROM e GROUP BY layer, pos)
+SELECT g.layer, any_value(s.shape) AS shape, list(g.v ORDER BY g.pos) AS vals, max(g.models)::BIGINT AS models
+FROM g JOIN (SELECT layer, any_value(shape) AS shape FROM p GROUP BY layer) s USING (layer)
+GROUP BY g.layer
+"""
+
+
 def checkpoint_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ck.checkpoint_inventory(tables.model_params(spark, tables_dir))
 
