@@ -22,22 +22,16 @@ def version_key() -> F.Column:
     return F.struct(*VERSION_FIELDS, "length")
 
 
-def current_files(files: DataFrame, with_versions: bool = False) -> DataFrame:
-    """One row per path from its greatest ``(landed_at, modification_time, content)``.
+def current_files(files: DataFrame) -> DataFrame:
+    """One row per path from its greatest ``(landed_at, modification_time, content)``, content included.
 
-    ``with_versions`` adds ``versions``: how many distinct versions the path has.
-    The aggregation is partial per input partition, so each path moves once per partition.
+    For jobs that open the current file; the aggregation is partial per input partition, so
+    each path's bytes cross the network once.  Listings use :func:`current_listing` instead.
     """
-    aggs = [F.max(version_key()).alias("v")]
-    if with_versions:
-        aggs.append(F.count_distinct("landed_at", "modification_time", F.sha2("content", 256)).alias("versions"))
-    out = files.groupBy("path").agg(*aggs)
-    cols = [F.col("path"), F.col("v.modification_time").alias("modification_time"),
-            F.col("v.landed_at").alias("landed_at"), F.col("v.length").alias("length"),
-            F.col("v.content").alias("content")]
-    if with_versions:
-        cols.append(F.col("versions"))
-    return out.select(*cols)
+    out = files.groupBy("path").agg(F.max(version_key()).alias("v"))
+    return out.select(F.col("path"), F.col("v.modification_time").alias("modification_time"),
+                      F.col("v.landed_at").alias("landed_at"), F.col("v.length").alias("length"),
+                      F.col("v.content").alias("content"))
 
 
 def current_listing(files: DataFrame, with_versions: bool = False) -> DataFrame:

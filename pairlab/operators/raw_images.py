@@ -6,7 +6,6 @@ everything around it (current versions, keys, collisions, counts) is built-in SQ
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -49,7 +49,9 @@ def reject_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = ri.reject_reasons(dec).where(F.col("reason").isNotNull()).select("path", "reason", "length")
     from ..operators.catalog import current_files
 
-    quarantined = bad.join(current_files(tables.image_files(spark, tables_dir)).select("path", "content"), "path")
+    # Only the few rejected paths are re-read with their bytes (the semi join runs first).
+    files = tables.image_files(spark, tables_dir).join(bad.select("path"), "path", "left_semi")
+    quarantined = bad.join(current_files(files).select("path", "content"), "path")
     quarantined.write.parquet(os.path.join(out, "rejects"))
     return spark.read.parquet(os.path.join(out, "rejects")).select("path", "reason", "length")
 
