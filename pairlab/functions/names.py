@@ -27,6 +27,11 @@ def folder(path: Column | str, index: int) -> Column:
     return F.element_at(F.split(_col(path), "/"), index)
 
 
+def folder_from_end(path: Column | str, index: int) -> Column:
+    """The ``index``-th ``/``-separated part counted from the end (1 is the file name)."""
+    return F.element_at(F.split(_col(path), "/"), -index)
+
+
 def collection(path: Column | str) -> Column:
     """Second folder of a raw path: ``raw/<collection>/<file>``."""
     return folder(path, 2)

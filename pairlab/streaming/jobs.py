@@ -95,6 +95,21 @@ def stream_group_by_class(spark: SparkSession, landing_dir: str, out_dir: str, m
     return current_manifest(spark, out_dir)
 
 
+def stream_preview(spark: SparkSession, out_dir: str, groups: int = 10) -> DataFrame:
+    """The first ``groups`` class groups each micro-batch of ``stream_group_by_class`` wrote.
+
+    ``batch, class_key, targets``; read from the change log, so every written file is there
+    and the preview only limits what is shown.
+    """
+    from pyspark.sql import Window
+
+    ch = read_batches(spark, os.path.join(out_dir, "changes"), CHANGE_ROWS + ", batch long")
+    g = ch.where(F.col("class_key").isNotNull()).groupBy("batch", "class_key").agg(
+        F.sort_array(F.collect_list("target")).alias("targets"))
+    w = Window.partitionBy("batch").orderBy("class_key")
+    return g.withColumn("n", F.row_number().over(w)).where(F.col("n") <= groups).drop("n")
+
+
 # --------------------------------------------------------------------------- class counts
 def stream_class_counts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """Running usable-image count per class, one snapshot table per micro-batch.

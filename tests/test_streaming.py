@@ -45,6 +45,12 @@ def test_class_filing_equals_batch_and_survives_restart(spark, odd):
     assert first <= len(got)
     assert got == sorted(map(tuple, batch.collect()))
     assert len({g[0] for g in got}) == len(got)
+    preview = jobs.stream_preview(spark, out, groups=2).collect()
+    assert preview and all(len(r.targets) >= 1 for r in preview)
+    per_batch = {}
+    for r in preview:
+        per_batch[r.batch] = per_batch.get(r.batch, 0) + 1
+    assert max(per_batch.values()) <= 2
 
 
 def test_counts_feed_and_volume(spark, odd):
