@@ -41,7 +41,7 @@ def embed_with(images: DataFrame, models: list, id_col: str = "image_id", data_c
                 x = pixels.model_input(pixels.stack_std(list(pdf[data_col]))).astype(np.float64)
                 ids = pdf[id_col].to_numpy()
                 for mid, preset, layers in ms:
-                    e = network.encode(layers, x, preset)
+                    e = network.embed(layers, x, preset)
                     yield pd.DataFrame({"model_id": mid, "image_id": ids, "embedding": list(e)})
 
         id_type = images.schema[id_col].dataType
@@ -68,6 +68,14 @@ def head_table(params: DataFrame) -> DataFrame:
                     F.col("hb")[0].alias("b0"), F.col("hb")[1].alias("b1"))
 
 
+def head_table_from(spark, models: list) -> DataFrame:
+    """The same head table built from checkpoints already collected for embedding."""
+    rows = [(mid, pre, [float(x) for x in lay["head.weight"][0]], [float(x) for x in lay["head.weight"][1]],
+             float(lay["head.bias"][0]), float(lay["head.bias"][1])) for mid, pre, lay in models]
+    return spark.createDataFrame(rows, "model_id string, preset string, w0 array<double>, w1 array<double>, "
+                                       "b0 double, b1 double")
+
+
 def _dot(a: str, b: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 

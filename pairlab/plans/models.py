@@ -80,9 +80,10 @@ def average_checkpoints(spark: SparkSession, tables_dir: str, preset: str = "reg
     return ck.average_checkpoints(tables.model_params(spark, tables_dir), preset)
 
 
-def image_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def image_embeddings(spark: SparkSession, tables_dir: str, models: list | None = None) -> DataFrame:
     """Embeddings of every usable class-folder image under every complete checkpoint."""
-    models = ck.collect_models(tables.model_params(spark, tables_dir))
+    if models is None:
+        models = ck.collect_models(tables.model_params(spark, tables_dir))
     return sc.embed_with(cf.usable_images(tables.class_images(spark, tables_dir)), models)
 
 
@@ -92,8 +93,12 @@ def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = tables.pair_sets(spark, tables_dir).select("pair_id", "draw", "split", "left_id", "right_id", "label")
-    heads = sc.head_table(tables.model_params(spark, tables_dir))
-    return sc.score_pairs(pairs, image_embeddings(spark, tables_dir), heads)
+    models = ck.collect_models(tables.model_params(spark, tables_dir))
+    heads = sc.head_table_from(spark, models)
+    # Both pair sides read the same embeddings: write them once so each image is embedded once.
+    path = os.path.join(fresh_dir(spark, "pair-scores"), "embeddings")
+    image_embeddings(spark, tables_dir, models).write.parquet(path)
+    return sc.score_pairs(pairs, spark.read.parquet(path), heads)
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,6 +168,21 @@ def nearest_train_images(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
                     (F.col("qc") == F.col("nc")).alias("same_class")))
 
 
+def nearest_class_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-shot view of each checkpoint: how often a test image's class is among its nearest train images.
+
+    ``model_id, test_images, recall_at_1, recall_at_5`` from the exact five nearest train
+    images by embedding distance; pair accuracy alone does not show this.
+    """
+    nn = nearest_train_images(spark, tables_dir, k=5)
+    per = nn.groupBy("model_id", "image_id").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("same_class"))).alias("hit1"), F.max("same_class").alias("hit5"))
+    out = per.groupBy("model_id").agg(F.count(F.lit(1)).alias("test_images"),
+                                      F.avg(F.col("hit1").cast("double")).alias("recall_at_1"),
+                                      F.avg(F.col("hit5").cast("double")).alias("recall_at_5"))
+    return out.select("model_id", F.col("test_images").cast("long").alias("test_images"), "recall_at_1", "recall_at_5")
+
+
 def _side(emb: DataFrame, split: str) -> DataFrame:
     return emb.where(F.col("split") == split).select(
         F.col("model_id").alias("g"), F.col("image_id").alias("id"), F.col("embedding").alias("vec"))

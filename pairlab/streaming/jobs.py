@@ -230,7 +230,7 @@ def stream_embed_landed_images(spark: SparkSession, landing_dir: str, params: Da
                 imgs = [pixels.to_rgba(pixels.resize(pixels.as_hwc(pdf["data"].iloc[i], int(pdf["height"].iloc[i]),
                                                                    int(pdf["width"].iloc[i]), int(pdf["channels"].iloc[i])),
                                                      pixels.STD_SIZE, pixels.STD_SIZE)) for i in keep]
-                e = network.encode(layers, pixels.model_input(np.stack(imgs)).astype(np.float64), preset)
+                e = network.embed(layers, pixels.model_input(np.stack(imgs)).astype(np.float64), preset)
                 for j, i in enumerate(keep):
                     embs[i] = e[j]
             yield pd.DataFrame({"path": pdf["path"], "la": pdf["la"], "mt": pdf["mt"], "digest": pdf["digest"],

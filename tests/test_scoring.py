@@ -92,3 +92,15 @@ def test_average_of_one_model_is_itself(spark, sf001):
     assert set(avg) == set(orig)
     for k, r in avg.items():
         assert r.models == 1 and np.allclose(r.vals, orig[k].vals)
+
+
+def test_nearest_class_recall_agrees_with_neighbours(spark, sf001):
+    rec = {r.model_id: r for r in models.nearest_class_recall(spark, sf001).collect()}
+    nn = models.nearest_train_images(spark, sf001).collect()
+    for mid, r in rec.items():
+        rows = [x for x in nn if x.model_id == mid]
+        images = {x.image_id for x in rows}
+        hit1 = sum(1 for x in rows if x.rank == 1 and x.same_class)
+        hit5 = len({x.image_id for x in rows if x.same_class})
+        assert r.test_images == len(images)
+        assert abs(r.recall_at_1 - hit1 / len(images)) < 1e-12 and abs(r.recall_at_5 - hit5 / len(images)) < 1e-12
