@@ -41,3 +41,32 @@ def test_standardized_files_are_32x32_rgba(spark, odd, tmp_path):
     assert {r.path for r in std} <= decoded
     back = image_files_under(spark, os.path.join(out, "files")).collect()
     assert len(back) == len(std) and all(r.height == 32 and r.channels == 4 for r in back)
+
+
+def test_decoder_agrees_with_spark_image_source(spark, sf001, tmp_path):
+    """Every raw file that decodes gives the same pixels as Spark's JVM decoder of the same bytes."""
+    from pairlab.operators.catalog import current_files
+
+    cur = {r.path: r.content for r in current_files(tables.image_files(spark, sf001)).collect()}
+    ours = {r.path: r for r in raw_images.decode_image_files(spark, sf001).collect()}
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    names = {}
+    for i, path in enumerate(sorted(ours)):
+        name = f"{i:05d}.png"
+        names[name] = path
+        (folder / name).write_bytes(cur[path])
+    spark_rows = {os.path.basename(r.origin): r for r in image_files_under(spark, str(folder)).collect()}
+    checked = 0
+    for name, path in names.items():
+        mine, theirs = ours[path], spark_rows[name]
+        assert (theirs.height, theirs.width) == (mine.height, mine.width)
+        img = np.frombuffer(mine.data, dtype=np.uint8).reshape(mine.height, mine.width, mine.channels)
+        got = np.frombuffer(theirs.data, dtype=np.uint8).reshape(theirs.height, theirs.width, theirs.channels)
+        if mine.channels in (1, 2):
+            assert np.array_equal(got[..., 0], img[..., 0])      # Spark keeps the grey channel only
+        else:
+            order = [2, 1, 0, 3][: mine.channels]
+            assert np.array_equal(got, img[..., order])
+        checked += 1
+    assert checked == len(ours) > 0
