@@ -170,3 +170,33 @@ def merge_daily_file_batches(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("day", *(F.col(c).cast("long").alias(c) for c in ("inserted", "updated", "unchanged"))))
     catalog = current_listing(files)
     return report, catalog
+
+
+CATALOG_COLUMNS = ["path", "landed_at", "modification_time", "length", "digest"]
+
+
+def merge_batch(catalog: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert one batch of listing rows into a catalog keyed by path.
+
+    ``catalog`` holds ``path, landed_at, modification_time, length, digest`` (or is None when
+    empty); ``batch`` holds raw listing rows.  Each path's greatest version in the batch is
+    compared with the stored one and the greater is kept, so merging the same batch twice
+    leaves the catalog as it was.  Returns ``(new_catalog, counts)`` where ``counts`` has one
+    row ``inserted, updated, unchanged``.
+    """
+    incoming = current_listing(batch).select(*CATALOG_COLUMNS)
+    spark = batch.sparkSession
+    if catalog is None:
+        catalog = spark.createDataFrame([], "path string, landed_at timestamp_ntz, modification_time timestamp_ntz, "
+                                            "length bigint, digest string")
+    old = catalog.select(*[F.col(c).alias(f"o_{c}") for c in CATALOG_COLUMNS])
+    j = incoming.join(old, incoming["path"] == old["o_path"], "full_outer")
+    newer = F.struct("landed_at", "modification_time", "digest") > F.struct("o_landed_at", "o_modification_time", "o_digest")
+    take_new = F.col("path").isNotNull() & (F.col("o_path").isNull() | newer)
+    merged = j.select(*[F.when(take_new, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c) for c in CATALOG_COLUMNS])
+    kind = (F.when(F.col("o_path").isNull(), "inserted").when(newer, "updated").otherwise("unchanged"))
+    counts = j.where(F.col("path").isNotNull()).agg(
+        F.count_if(kind == "inserted").cast("long").alias("inserted"),
+        F.count_if(kind == "updated").cast("long").alias("updated"),
+        F.count_if(kind == "unchanged").cast("long").alias("unchanged"))
+    return merged, counts

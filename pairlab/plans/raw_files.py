@@ -129,7 +129,11 @@ def file_class_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_daily_file_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-day upsert report; the merged catalog is written as a Parquet table beside it."""
+    """Per-day upsert report; the merged catalog is written as a Parquet table beside it.
+
+    The report replays all days in one windowed pass.  To merge batches as they arrive,
+    use ``operators.catalog.merge_batch`` per batch; it gives the same counts.
+    """
     report, cat = catalog.merge_daily_file_batches(tables.image_files(spark, tables_dir))
     out = out_dir or fresh_dir(spark, "file-catalog")
     cat.write.parquet(os.path.join(out, "catalog"))

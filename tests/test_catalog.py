@@ -29,3 +29,28 @@ def test_later_landing_wins_and_copies_group(spark):
     assert listed["raw/cards/1.png"].split == "test" and listed["raw/gallery-a/e.png"].split == "train"
     dup = duplicate_file_content(_files(spark, rows)).collect()
     assert [(r.first_path, r.n_paths, r.paths) for r in dup] == [("raw/cards/1.png", 2, ["raw/cards/1.png", "raw/cards/2 (copy).png"])]
+
+
+def test_merge_batches_day_by_day_matches_one_pass_report(spark, odd, tmp_path):
+    """Replaying a few landing days through the catalog merge gives the windowed report's counts,
+    and merging a day twice changes nothing."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from pairlab.operators.catalog import merge_batch, merge_daily_file_batches
+    from pairlab.sources import tables
+
+    files = tables.image_files(spark, odd).withColumn("day", F.to_date("landed_at"))
+    report = {r.day: (r.inserted, r.updated, r.unchanged) for r in merge_daily_file_batches(files.drop("day"))[0].collect()}
+    days = sorted(report)[:6]
+    catalog = None
+    for i, day in enumerate(days):
+        merged, counts = merge_batch(catalog, files.where(F.col("day") == day).drop("day"))
+        path = os.path.join(tmp_path, f"v{i}")
+        merged.write.parquet(path)
+        catalog = spark.read.parquet(path)
+        c = counts.first()
+        assert (c.inserted, c.updated, c.unchanged) == report[day]
+        again, _ = merge_batch(catalog, files.where(F.col("day") == day).drop("day"))
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, catalog.collect()))
