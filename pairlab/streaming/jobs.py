@@ -149,10 +149,13 @@ def stream_landing_volume(spark: SparkSession, landing_dir: str, out_dir: str, m
     """Files, bytes and distinct paths per landing day, updated after every micro-batch.
 
     Each batch appends per ``(day, path)`` partial counts (sorted by day, so row-group
-    statistics skip other days) and recomputes only the days it touched.
+    statistics skip other days) and recomputes only the days it touched.  The latest
+    landing day seen is recorded per batch; ``landing_days_closed`` marks every earlier day
+    as closed.
     """
     partials = os.path.join(out_dir, "partials")
     days_root = os.path.join(out_dir, "days")
+    marks = os.path.join(out_dir, "latest_day")
     schema = "path string, files bigint, bytes bigint, day date"
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
@@ -162,6 +165,10 @@ def stream_landing_volume(spark: SparkSession, landing_dir: str, out_dir: str, m
         touched = [r["day"] for r in part.select("day").distinct().collect()]
         if not touched:
             return
+        # A day closes once a later day has landed: remember the latest day seen so far.
+        seen = read_batches(spark, marks, "latest date, batch bigint").where(F.col("batch") < batch_id)
+        latest = max([max(touched)] + [r["latest"] for r in seen.select("latest").collect()])
+        write_once(spark.createDataFrame([(latest, batch_id)], "latest date, batch bigint"), batch_path(marks, batch_id))
         allp = read_batches(spark, partials, schema).where(F.col("day").isin(touched))
         totals = allp.groupBy("day").agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"),
                                          F.count_distinct("path").alias("paths"))
@@ -175,6 +182,15 @@ def stream_landing_volume(spark: SparkSession, landing_dir: str, out_dir: str, m
                          F.col("v.paths").cast("long").alias("paths"))
 
 
+def landing_days_closed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``day, closed``: a day is closed once files of a later day have landed."""
+    marks = read_batches(spark, os.path.join(out_dir, "latest_day"), "latest date, batch bigint")
+    latest = marks.agg(F.max("latest")).first()[0]
+    days = read_batches(spark, os.path.join(out_dir, "days"), "day date, files bigint, bytes bigint, paths bigint, batch bigint")
+    closed = (F.col("day") < F.lit(latest)) if latest is not None else F.lit(False)
+    return days.select("day").distinct().select("day", closed.alias("closed"))
+
+
 # --------------------------------------------------------------------------- training history
 HISTORY_ROWS = "run_id string, split string, step bigint, metric string, epoch int, value double, logged_at timestamp_ntz"
 

@@ -66,6 +66,9 @@ def test_counts_feed_and_volume(spark, odd):
     exp = files.groupBy(F.to_date("landed_at").alias("day")).agg(F.count("*").alias("f"), F.sum("length").alias("b"),
                                                                   F.count_distinct("path").alias("p")).collect()
     assert {r.day: (r.f, r.b, r.p) for r in exp} == {d: (r.files, r.bytes, r.paths) for d, r in vol.items()}
+    closed = {r.day: r.closed for r in jobs.landing_days_closed(spark, os.path.join(work, "vol")).collect()}
+    last = max(closed)
+    assert closed[last] is False and all(v for d, v in closed.items() if d < last)
 
 
 def test_embedding_stream_matches_batch_embedding(spark, odd):
