@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import DEFAULT_SEED, keyed_hash, uniform_below
 from .indexing import dense_index
 
-# Pair counts the reference requests per split: (positives, negatives).
+# Default pair counts requested per split: (positives, negatives).
 DEFAULT_COUNTS = {"train": (500, 700), "test": (149, 223)}
 # Enumerate all class pairs of a split when there are at most this many per requested pair.
 ENUMERATE_FACTOR = 4

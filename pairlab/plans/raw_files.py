@@ -13,7 +13,7 @@ from ..sources import tables
 # Moment at which ``file_catalog_as_of`` shows the folder.
 DEFAULT_AS_OF = "2026-05-01 00:00:00"
 
-# DuckDB form of the current version of each path, shared by the reference queries below.
+# DuckDB form of the current version of each path, shared by the DuckDB queries below.
 CURRENT_FILES_SQL = """
   SELECT * FROM image_files
   QUALIFY row_number() OVER (PARTITION BY path

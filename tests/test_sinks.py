@@ -1,4 +1,4 @@
-"""Written image files read back exactly, with Spark's own image decoder as the judge."""
+"""Written image files read back exactly, checked with Spark's own image decoder."""
 
 from __future__ import annotations
 
