@@ -13,6 +13,7 @@ def _files(spark, rows):
 
 
 def test_tie_on_times_goes_to_greater_content(spark):
+    # Made-up listing rows: one path listed with two different contents at the same times.
     t = dt.datetime(2026, 3, 1)
     rows = [("raw/a/1.png", t, t, 3, b"abc"), ("raw/a/1.png", t, t, 4, b"abd!"), ("raw/a/1.png", t, t, 4, b"abd!"),
             ("raw/a/2.png", t, t, 1, b"x")]

@@ -101,6 +101,8 @@ def test_encode_round_trip(channels):
 
 
 def test_rejects_broken_files():
+    # Deliberately damaged files, made up for the test: empty, cut short, bad signature,
+    # plain text, and one flipped byte inside the header chunk.
     good = png.encode(4, 4, 3, bytes(range(48)))
     for bad in (b"", good[:-20], b"\x00" + good[1:], b"this is a text file", good[:30] + b"\x00" + good[31:]):
         with pytest.raises(png.PngError):
