@@ -55,6 +55,9 @@ class TrainConfig:
     beta2: float = 0.999
     adam_eps: float = 1e-8
     seed: int = 0
+    # One dropout mask per pair, applied to both images, so the pair's difference keeps only
+    # the units both sides kept; False draws an independent mask for each image.
+    shared_dropout: bool = True
     extra: dict = field(default_factory=dict)
 
     @classmethod
@@ -113,7 +116,7 @@ def _unpool(g: np.ndarray) -> np.ndarray:
 
 
 def encode(p: dict, x: np.ndarray, preset: str, train: bool = False, rng=None, dropout: float = 0.0,
-           cache: dict | None = None, batch_stats: dict | None = None) -> np.ndarray:
+           cache: dict | None = None, batch_stats: dict | None = None, mask: np.ndarray | None = None) -> np.ndarray:
     """Embeddings ``(n, 64)`` of images ``x`` ``(n, 4, 32, 32)``.
 
     In training, batch normalisation uses the batch's statistics (returned in
@@ -137,12 +140,13 @@ def encode(p: dict, x: np.ndarray, preset: str, train: bool = False, rng=None, d
         q2, bn2 = p2, None
     flat = q2.reshape(len(x), -1)
     e = sigmoid(flat @ p["dense.weight"].T + p["dense.bias"])
-    mask = None
     if train and dropout > 0.0:
         keep = 1.0 - dropout
-        mask = (rng.random(e.shape) < keep) / keep
+        if mask is None:
+            mask = (rng.random(e.shape) < keep) / keep
         e_out = e * mask
     else:
+        mask = None
         e_out = e
     if cache is not None:
         cache.update(z1=z1, cols1=cols1, q1=q1, bn1=bn1, z2=z2, cols2=cols2, bn2=bn2, flat=flat, e=e, mask=mask)
@@ -216,7 +220,12 @@ def loss_and_grads(p: dict, xl: np.ndarray, xr: np.ndarray, y: np.ndarray, cfg:
     x = np.concatenate([xl, xr], axis=0)
     cache: dict = {}
     stats: dict = {}
-    e = encode(p, x, cfg.preset, train=True, rng=rng, dropout=cfg.dropout, cache=cache, batch_stats=stats)
+    mask = None
+    if cfg.dropout > 0.0 and cfg.shared_dropout:
+        keep = 1.0 - cfg.dropout
+        half = (rng.random((n, EMBEDDING_SIZE)) < keep) / keep
+        mask = np.concatenate([half, half], axis=0)
+    e = encode(p, x, cfg.preset, train=True, rng=rng, dropout=cfg.dropout, cache=cache, batch_stats=stats, mask=mask)
     el, er = e[:n], e[n:]
     diff = el - er
     d = np.abs(diff)
