@@ -86,3 +86,52 @@ def test_several_shards_average(spark):
     params, _ = training.train_pair_model(_samples(spark, 60, 2), _samples(spark, 10, 3), cfg, rows_per_shard=20)
     assert set(params) == set(N.REGULARIZED_LAYERS)
     assert all(np.isfinite(a).all() and a.shape == N.REGULARIZED_LAYERS[k] for k, a in params.items())
+
+
+def _embed_by_definition(p, x, preset):
+    """One image through the layers exactly as they are defined, with plain loops."""
+    def conv(inp, w, b):
+        f, c, k, _ = w.shape
+        size = inp.shape[1] - k + 1
+        out = np.zeros((f, size, size))
+        for o in range(f):
+            for i in range(size):
+                for j in range(size):
+                    out[o, i, j] = b[o] + np.sum(w[o] * inp[:, i:i + k, j:j + k])
+        return out
+
+    def pool(a):
+        c, h, w = a.shape
+        return np.array([[[a[ch, 2 * i:2 * i + 2, 2 * j:2 * j + 2].mean() for j in range(w // 2)]
+                          for i in range(h // 2)] for ch in range(c)])
+
+    def bn(a, name):
+        g, b, m, v = (p[f"{name}.{k}"] for k in ("gamma", "beta", "mean", "var"))
+        return np.stack([g[c] * (a[c] - m[c]) / np.sqrt(v[c] + 0.001) + b[c] for c in range(a.shape[0])])
+
+    h = pool(np.maximum(conv(x, p["conv1.weight"], p["conv1.bias"]), 0))
+    if preset == "regularized":
+        h = bn(h, "bn1")
+    h = pool(np.maximum(conv(h, p["conv2.weight"], p["conv2.bias"]), 0))
+    if preset == "regularized":
+        h = bn(h, "bn2")
+    flat = np.array([h[c, r, k] for c in range(2) for r in range(4) for k in range(4)])
+    z = np.array([np.dot(p["dense.weight"][k], flat) + p["dense.bias"][k] for k in range(64)])
+    return 1 / (1 + np.exp(-z))
+
+
+@pytest.mark.parametrize("preset", ["regularized", "plain"])
+def test_embedding_matches_layer_definitions(preset):
+    rng = np.random.default_rng(4)
+    p = N.init_params(preset, 2)
+    if preset == "regularized":
+        for name in ("bn1", "bn2"):
+            c = p[f"{name}.mean"].shape[0]
+            p[f"{name}.mean"] = rng.random(c)
+            p[f"{name}.var"] = rng.random(c) + 0.5
+            p[f"{name}.gamma"] = rng.random(c) + 0.5
+            p[f"{name}.beta"] = rng.random(c) - 0.5
+    x = rng.random((2, 4, 32, 32))
+    fast = N.embed(p, x, preset)
+    for i in range(2):
+        assert np.allclose(fast[i], _embed_by_definition(p, x[i], preset), atol=1e-12)

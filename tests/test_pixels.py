@@ -119,3 +119,30 @@ def test_matches_spark_image_source(spark, tmp_path):
     assert (row.height, row.width, row.nChannels) == (7, 9, 3)
     bgr = np.frombuffer(row.data, dtype=np.uint8).reshape(7, 9, 3)
     assert np.array_equal(bgr[..., ::-1], img)
+
+
+def _resize_by_definition(img, m_h, m_w):
+    n_h, n_w, c = img.shape
+
+    def wt(x, o, n, m):
+        return max(0, 2 * max(n, m) - abs((2 * x + 1) * m - (2 * o + 1) * n))
+
+    out = np.zeros((m_h, m_w, c), dtype=np.int64)
+    for oy in range(m_h):
+        for ox in range(m_w):
+            for ch in range(c):
+                s = t = 0
+                for y in range(n_h):
+                    for x in range(n_w):
+                        w = wt(y, oy, n_h, m_h) * wt(x, ox, n_w, m_w)
+                        s += w * int(img[y, x, ch])
+                        t += w
+                out[oy, ox, ch] = (2 * s + t) // (2 * t)
+    return out
+
+
+@pytest.mark.parametrize("shape,target", [((7, 5, 2), (3, 4)), ((3, 4, 1), (8, 6)), ((9, 9, 4), (9, 2))])
+def test_resize_matches_its_definition(shape, target):
+    rng = np.random.default_rng(sum(shape))
+    img = rng.integers(0, 256, shape, dtype=np.uint8)
+    assert np.array_equal(pixels.resize(img, *target).astype(np.int64), _resize_by_definition(img, *target))
