@@ -61,14 +61,15 @@ def test_laws_and_partition_independence(spark, data_root):
 
 
 def test_class_pairs_are_uniform(spark):
-    """Every one of the 15 class pairs of 6 classes is drawn about equally often over seeds."""
-    items = _items(spark, {c: 2 for c in "abcdef"})
+    """Over 40 independent splits of 6 classes, each of the 15 class pairs is drawn about equally often."""
+    rows = [(f"s{k}", c, 100 * k + i) for k in range(40) for i, c in enumerate("abcdef")]
+    items = spark.createDataFrame(rows, "split string, class_key string, image_id bigint")
     counts = {}
-    for seed in range(40):
-        for r in PairSampler(items, {"train": (0, 5)}, seed=seed).sample_class_pairs().collect():
-            counts[(r.left_class, r.right_class)] = counts.get((r.left_class, r.right_class), 0) + 1
-    assert len(counts) == 15
-    assert min(counts.values()) >= 4 and max(counts.values()) <= 26
+    sampler = PairSampler(items, {f"s{k}": (0, 5) for k in range(40)}, seed=5)
+    for r in sampler.sample_class_pairs().collect():
+        counts[(r.left_class, r.right_class)] = counts.get((r.left_class, r.right_class), 0) + 1
+    assert sum(counts.values()) == 200
+    assert len(counts) == 15 and min(counts.values()) >= 4 and max(counts.values()) <= 26
 
 
 def test_build_pair_datasets(spark, sf001):
@@ -91,3 +92,26 @@ def test_embedding_pair_distances(spark, data_root):
     assert sum(r.label for r in df) == 10
     for r in df[:5]:
         assert abs(sum(r.diff) - r.l1) < 1e-9
+
+
+def test_draws_within_classes_are_uniform(spark):
+    """Across 240 classes of 4 items, each of the 6 unordered pairs is drawn about equally often,
+    and each item is picked about equally often for negatives."""
+    items = _items(spark, {f"c{i:03d}": 4 for i in range(240)})
+    s = PairSampler(items, {"train": (240, 2000)}, seed=11)
+    pos = s.sample_positive_pairs().collect()
+    assert len(pos) == 240
+    counts = {}
+    for r in pos:
+        key = tuple(sorted((r.left_id % 1000, r.right_id % 1000)))
+        counts[key] = counts.get(key, 0) + 1
+    assert len(counts) == 6 and min(counts.values()) >= 20 and max(counts.values()) <= 62
+    left_first = sum(1 for r in pos if r.left_id < r.right_id)
+    assert 90 <= left_first <= 150
+    neg = s.sample_negative_pairs().collect()
+    assert len(neg) == 2000
+    picks = {}
+    for r in neg:
+        for i in (r.left_id % 1000, r.right_id % 1000):
+            picks[i] = picks.get(i, 0) + 1
+    assert len(picks) == 4 and min(picks.values()) >= 900 and max(picks.values()) <= 1100
