@@ -75,12 +75,17 @@ def decoded_current_files(files: DataFrame, on_error: str = "fail") -> DataFrame
     return decode_content(cur, on_error)
 
 
-def reject_reasons(decoded: DataFrame) -> DataFrame:
-    """The first reason a current file is unusable for the class jobs, null if none."""
+def reject_reason() -> F.Column:
+    """First reason a file is unusable for the class jobs (``empty``, ``no_class``,
+    ``undecodable``), null if it is usable.  Needs ``path``, ``length`` and ``status``."""
     has_key = names.class_key(names.file_name("path")).isNotNull()
-    reason = (F.when(F.col("length") == 0, "empty").when(~has_key, "no_class")
-              .when(F.col("status") != "ok", "undecodable"))
-    return decoded.withColumn("reason", reason)
+    return (F.when(F.col("length") == 0, "empty").when(~has_key, "no_class")
+            .when(F.col("status") != "ok", "undecodable"))
+
+
+def reject_reasons(decoded: DataFrame) -> DataFrame:
+    """Add ``reason``: the first reason a current file is unusable, null if none."""
+    return decoded.withColumn("reason", reject_reason())
 
 
 def raw_image_profile(decoded_ok: DataFrame) -> DataFrame:

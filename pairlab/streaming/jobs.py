@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions import network, pixels
 from ..operators import history as hist
 from ..operators.checkpoints import collect_models
+from ..operators.raw_images import reject_reason
 from ..operators.sinks import write_png_files
 from ..session import ship_package
 from ..sources.tables import IMAGE_FILES, RUN_METRICS
@@ -83,8 +84,7 @@ def stream_group_by_class(spark: SparkSession, landing_dir: str, out_dir: str, m
                                                         "path", "right")
             write_once(rec.select("path", "la", "mt", "digest", "status", "class_key", "target", "old_class",
                                   F.lit(batch_id).cast("long").alias("batch")), batch_path(changes_root, batch_id))
-            reason = (F.when(F.col("length") == 0, "empty").when(F.col("target").isNull(), "no_class")
-                      .when(F.col("status") != "ok", "undecodable"))
+            reason = reject_reason()
             write_once(df.select("path", reason.alias("reason"), "length").where(F.col("reason").isNotNull()),
                        batch_path(rejects_root, batch_id))
         finally:
@@ -258,8 +258,7 @@ def stream_embed_landed_images(spark: SparkSession, landing_dir: str, params: Da
         df = df.persist()
         try:
             write_once(df.drop("status", "target", "length").mapInPandas(embed, EMB_ROWS), batch_path(root, batch_id))
-            reason = (F.when(F.col("length") == 0, "empty").when(F.col("target").isNull(), "no_class")
-                      .when(F.col("status") != "ok", "undecodable"))
+            reason = reject_reason()
             write_once(df.select("path", reason.alias("reason"), "length").where(F.col("reason").isNotNull()),
                        batch_path(rejects_root, batch_id))
         finally:

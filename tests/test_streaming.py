@@ -93,3 +93,18 @@ def test_embedding_stream_matches_batch_embedding(spark, odd):
         assert row.class_key == manifest[path]
         if path in want:
             assert np.allclose(row.embedding, want[path], atol=1e-12)
+
+
+def test_feed_restart_neither_repeats_nor_skips(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    full = _land(spark, tables.image_files(spark, odd), "landed_at", os.path.join(work, "all"))
+    days = sorted(d for d in os.listdir(full) if d.startswith("d="))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    out = os.path.join(work, "feed")
+    for part in (days[:len(days) // 3], days[len(days) // 3:]):
+        for d in part:
+            shutil.copytree(os.path.join(full, d), os.path.join(landing, d), copy_function=shutil.copy2)
+        fed = jobs.stream_raw_files(spark, landing, out, max_files=4)
+    want = tables.image_files(spark, odd).select("path", "landed_at", "modification_time", "length")
+    assert sorted(map(tuple, fed.collect())) == sorted(map(tuple, want.collect()))
