@@ -48,13 +48,17 @@ def _decode_one(content, strict: bool):
 
 
 @F.pandas_udf(DECODED)
-def _decode(content: pd.Series, strict: pd.Series) -> pd.DataFrame:
+def _decode(content: pd.Series, strict: pd.Series, keep_pixels: pd.Series) -> pd.DataFrame:
     s = bool(strict.iloc[0]) if len(strict) else False
+    keep = bool(keep_pixels.iloc[0]) if len(keep_pixels) else True
     rows = [_decode_one(c, s) for c in content]
+    if not keep:
+        rows = [r[:-1] + (None,) for r in rows]
     return pd.DataFrame(rows, columns=[f.name for f in DECODED.fields])
 
 
-def decode_content(df: DataFrame, on_error: str = "fail", content_col: str = "content") -> DataFrame:
+def decode_content(df: DataFrame, on_error: str = "fail", content_col: str = "content",
+                   with_pixels: bool = True) -> DataFrame:
     """Add ``status`` and the decoded image columns; drop ``content``.
 
     ``on_error="fail"`` makes the task (so the job) fail on the first file that does not
@@ -64,15 +68,15 @@ def decode_content(df: DataFrame, on_error: str = "fail", content_col: str = "co
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
     ship_package(df.sparkSession)
-    d = _decode(F.col(content_col), F.lit(on_error == "fail")).alias("_d")
+    d = _decode(F.col(content_col), F.lit(on_error == "fail"), F.lit(with_pixels)).alias("_d")
     keep = [c for c in df.columns if c != content_col]
     return df.select(*keep, d).select(*keep, "_d.*")
 
 
-def decoded_current_files(files: DataFrame, on_error: str = "fail") -> DataFrame:
+def decoded_current_files(files: DataFrame, on_error: str = "fail", with_pixels: bool = True) -> DataFrame:
     """Current version of every raw path, decoded: ``path, length, status, height, ...``."""
     cur = current_files(files).select("path", "length", "content")
-    return decode_content(cur, on_error)
+    return decode_content(cur, on_error, with_pixels=with_pixels)
 
 
 def reject_reason() -> F.Column:

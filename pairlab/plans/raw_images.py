@@ -13,13 +13,15 @@ from ..session import fresh_dir
 from ..sources import tables
 
 
-def decoded_files(spark: SparkSession, tables_dir: str, out_dir: str, on_error: str = "drop") -> DataFrame:
+def decoded_files(spark: SparkSession, tables_dir: str, out_dir: str, on_error: str = "drop",
+                  with_pixels: bool = True) -> DataFrame:
     """Decode the current version of every raw path once and keep the result as a table.
 
-    Every decode-based job reads this table twice (good rows and rejects), so it is written
-    to ``out_dir/decoded`` and read back instead of decoding twice.
+    Jobs that read the decoded rows twice (good rows and rejects) use this table instead of
+    decoding twice.  With ``with_pixels=False`` the table holds only status, dimensions and
+    mode, a few dozen bytes per file.
     """
-    dec = ri.decoded_current_files(tables.image_files(spark, tables_dir), on_error)
+    dec = ri.decoded_current_files(tables.image_files(spark, tables_dir), on_error, with_pixels)
     path = os.path.join(out_dir, "decoded")
     dec.write.parquet(path)
     return spark.read.parquet(path)
@@ -37,15 +39,16 @@ def decode_image_files(spark: SparkSession, tables_dir: str, on_error: str = "dr
     return dec.where(F.col("status") == "ok").select("path", *ri.IMAGE_COLUMNS[:-1], "data")
 
 
-def _ok(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    dec = decoded_files(spark, tables_dir, fresh_dir(spark, name))
+def _ok(spark: SparkSession, tables_dir: str, with_pixels: bool = True) -> DataFrame:
+    """Decodable current files, decoded in the same pass as the job that uses them."""
+    dec = ri.decoded_current_files(tables.image_files(spark, tables_dir), "drop", with_pixels)
     return dec.where(F.col("status") == "ok")
 
 
 def reject_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current files the class jobs cannot use, with the first reason; written with their content."""
     out = fresh_dir(spark, "reject-bad-files")
-    dec = decoded_files(spark, tables_dir, out)
+    dec = decoded_files(spark, tables_dir, out, with_pixels=False)
     bad = ri.reject_reasons(dec).where(F.col("reason").isNotNull()).select("path", "reason", "length")
     from ..operators.catalog import current_files
 
@@ -57,19 +60,19 @@ def reject_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_image_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ri.raw_image_profile(_ok(spark, tables_dir, "raw-image-profile"))
+    return ri.raw_image_profile(_ok(spark, tables_dir, with_pixels=False))
 
 
 def convert_to_rgba(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ri.convert_to_rgba(_ok(spark, tables_dir, "convert-to-rgba"))
+    return ri.convert_to_rgba(_ok(spark, tables_dir))
 
 
 def convert_to_grayscale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ri.convert_to_grayscale(_ok(spark, tables_dir, "convert-to-grayscale"))
+    return ri.convert_to_grayscale(_ok(spark, tables_dir))
 
 
 def resize_images(spark: SparkSession, tables_dir: str, height: int = 32, width: int = 32) -> DataFrame:
-    return ri.resize_images(_ok(spark, tables_dir, "resize-images"), height, width)
+    return ri.resize_images(_ok(spark, tables_dir), height, width)
 
 
 def standardize_raw_images(spark: SparkSession, tables_dir: str, on_error: str = "drop",
@@ -91,8 +94,9 @@ def standardize_raw_images(spark: SparkSession, tables_dir: str, on_error: str =
     return spark.read.parquet(os.path.join(out, "images"))
 
 
-def class_manifest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    dec = decoded_files(spark, tables_dir, out_dir)
+def class_manifest(spark: SparkSession, tables_dir: str, with_pixels: bool = False) -> DataFrame:
+    """Usable current files with class key and class-folder target, decoded in this pass."""
+    dec = ri.decoded_current_files(tables.image_files(spark, tables_dir), "drop", with_pixels)
     return ri.class_manifest(dec)
 
 
@@ -103,7 +107,7 @@ def file_raw_images_by_class(spark: SparkSession, tables_dir: str, out_dir: str
     with an explicit schema so keys such as ``088`` stay text.
     """
     out = out_dir or fresh_dir(spark, "file-raw-images-by-class")
-    man = class_manifest(spark, tables_dir, out)
+    man = class_manifest(spark, tables_dir, with_pixels=True)
     filed = os.path.join(out, "by_class")
     (man.select("path", "target", "height", "width", "channels", "mode", "data", "class_key")
      .repartition("class_key").write.partitionBy("class_key").parquet(filed))
@@ -114,7 +118,7 @@ def file_raw_images_by_class(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def class_counts_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ri.class_counts_by_collection(class_manifest(spark, tables_dir, fresh_dir(spark, "class-counts")))
+    return ri.class_counts_by_collection(class_manifest(spark, tables_dir))
 
 
 def top_classes_per_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,9 +126,8 @@ def top_classes_per_collection(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_distinct_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ri.approx_distinct_classes(class_manifest(spark, tables_dir, fresh_dir(spark, "approx-classes")))
+    return ri.approx_distinct_classes(class_manifest(spark, tables_dir))
 
 
 def target_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dec = decoded_files(spark, tables_dir, fresh_dir(spark, "target-name-collisions"))
-    return ri.target_name_collisions(dec)
+    return ri.target_name_collisions(_ok(spark, tables_dir, with_pixels=False))
