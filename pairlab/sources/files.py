@@ -62,9 +62,15 @@ def read_images(spark: SparkSession, dirs: list[str] | str, on_error: str = "fai
 
 
 def read_labeled_images(spark: SparkSession, root: str, on_error: str = "fail") -> DataFrame:
-    """Images of ``root/<class>/<file>`` with ``class_key`` taken from the folder name (as text)."""
+    """Images of ``root/<class>/<file>``: ``image_id, path, class_key, height, width, channels, data``.
+
+    ``class_key`` is the folder name as text and ``image_id`` a 64-bit hash of
+    ``<class>/<file>``, so ids stay the same wherever the collection is mounted.
+    """
     df = read_images(spark, f"{root.rstrip('/')}/*", on_error)
-    return df.withColumn("class_key", names.folder_from_end("path", 2))
+    rel = F.concat_ws("/", names.folder_from_end("path", 2), names.folder_from_end("path", 1))
+    return df.select(F.xxhash64(rel).alias("image_id"), "path", names.folder_from_end("path", 2).alias("class_key"),
+                     "height", "width", "channels", "data")
 
 
 PAIR_SET_SCHEMA = ("pair_id bigint, left_id bigint, right_id bigint, left_class string, right_class string, "

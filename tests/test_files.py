@@ -42,7 +42,7 @@ def test_list_files(spark, folders):
 def test_read_labeled_images(spark, folders):
     root, imgs = folders
     got = files.read_labeled_images(spark, root).collect()
-    assert len(got) == 3
+    assert len(got) == 3 and len({r.image_id for r in got}) == 3
     for r in got:
         rel = r.path.split(root.rstrip("/") + "/", 1)[1]
         want = imgs[rel]
