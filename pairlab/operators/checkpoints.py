@@ -12,6 +12,8 @@ from ..functions import network
 # Most parameter values a job will ship to its tasks in one broadcast; more models are
 # processed in several groups.
 MAX_BROADCAST_VALUES = 20_000_000
+# Most parameter values a job will bring to the driver at all (about 1.6 GB as doubles).
+MAX_DRIVER_VALUES = 200_000_000
 
 
 def layer_spec(spark: SparkSession) -> DataFrame:
@@ -92,7 +94,11 @@ def collect_models(params: DataFrame) -> list[tuple[str, str, dict]]:
     Checkpoints are model parameters (about 5,300 values each), not data; the total is
     checked against ``MAX_BROADCAST_VALUES`` by the callers that ship them.
     """
-    rows = complete_params(params).select("model_id", "preset", "layer", "shape", "vals").collect()
+    complete = complete_params(params)
+    total = complete.agg(F.sum(F.size("vals"))).first()[0] or 0
+    if total > MAX_DRIVER_VALUES:
+        raise ValueError(f"{total} checkpoint values exceed {MAX_DRIVER_VALUES}; select fewer checkpoints first")
+    rows = complete.select("model_id", "preset", "layer", "shape", "vals").collect()
     models: dict[str, tuple[str, dict]] = {}
     for r in rows:
         pre, layers = models.setdefault(r["model_id"], (r["preset"], {}))
