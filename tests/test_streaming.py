@@ -108,3 +108,26 @@ def test_feed_restart_neither_repeats_nor_skips(spark, odd):
         fed = jobs.stream_raw_files(spark, landing, out, max_files=4)
     want = tables.image_files(spark, odd).select("path", "landed_at", "modification_time", "length")
     assert sorted(map(tuple, fed.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_history_stream_equals_folded_history(spark, odd):
+    """Streaming the metric logs in two rounds gives the same history as folding them at once."""
+    from pairlab.operators import history as hist
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    metrics = tables.run_metrics(spark, odd)
+    full = _land(spark, metrics, "logged_at", os.path.join(work, "all"))
+    days = sorted(d for d in os.listdir(full) if d.startswith("d="))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    out = os.path.join(work, "hist")
+    for part in (days[::2], days[1::2]):
+        for d in part:
+            shutil.copytree(os.path.join(full, d), os.path.join(landing, d), copy_function=shutil.copy2)
+        got = jobs.stream_training_history(spark, landing, out, max_files=3)
+
+    def key(r):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+
+    want = hist.fold_history(metrics).select(*hist.COLUMNS)
+    assert sorted(map(key, got.select(*hist.COLUMNS).collect())) == sorted(map(key, want.collect()))
