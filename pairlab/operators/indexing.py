@@ -27,8 +27,10 @@ def dense_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     spark = df.sparkSession
     shared_root(spark)
     keys = [*group_cols, *order_cols]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *keys)
+    # Without an explicit count, adaptive execution may merge small neighbouring ranges,
+    # which keeps partitions in key order.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    numbered = (ranged
                 .sortWithinPartitions(*keys)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mono", F.monotonically_increasing_id())
@@ -52,8 +54,8 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     spark = df.sparkSession
     shared_root(spark)
     keys = [*group_cols, *order_cols]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = (df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    parted = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     parted = parted.withColumn("_local", F.sum(value_col).over(local))
     totals = parted.groupBy("_pid", *group_cols).agg(F.sum(value_col).alias("_tot"))
