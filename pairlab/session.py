@@ -1,10 +1,11 @@
-"""Session helpers: a tuned local session and the shared output folder of a job."""
+"""Session helpers: a tuned local session, the shared folder of a job, and Hadoop file access."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -35,18 +36,28 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     return builder.getOrCreate()
 
 
+def join_path(root: str, *parts: str) -> str:
+    """Join folder names onto a path or URI; both kinds use ``/``."""
+    return "/".join([root.rstrip("/"), *(p.strip("/") for p in parts)])
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh folder is made and set,
-    so later calls in the same session agree.
+    A local session may leave it unset: a fresh local folder is then made and set, so later
+    calls in the same session agree.  On a cluster an unset folder is an error, because
+    executors cannot see one another's local disks.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        master = sc.master or ""
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="pairlab-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(join_path(root, "rdd-checkpoints"))
     return root
 
 
@@ -55,8 +66,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
     Each run writes to its own folder, so nothing written by earlier runs is ever replaced.
     """
-    path = os.path.join(shared_root(spark), "pairlab", f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return join_path(shared_root(spark), "pairlab", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 _SHIPPED: set[str] = set()
@@ -66,19 +76,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``pairlab`` importable by the session's Python workers, once per application.
 
     Tasks unpickle functions defined in this package, so the workers need it on their path
-    even when the driver runs from another directory.  The package is zipped into a fresh
-    folder under the shared root and added with ``addPyFile``.
+    even when the driver runs from another directory.  Spark copies the archive from the
+    driver to every executor itself.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg)
-    folder = fresh_dir(spark, "package")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "pairlab.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="pairlab-package-"), "pairlab.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg):
             for name in files:
