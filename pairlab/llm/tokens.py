@@ -20,7 +20,7 @@ VOCABULARY = "word_bpe_49k.json"
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 #: Characters encoded together, parts kept in memory at most, and the longest part kept.
-BATCH_CHARS, KEEP_PARTS, KEEP_CHARS = 4_000_000, 400_000, 64
+BATCH_CHARS, KEEP_PARTS, KEEP_CHARS = 4_000_000, 1_200_000, 64
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -87,8 +87,10 @@ class TextEncoder:
         if len(self.parts) > KEEP_PARTS:
             self.parts.clear()
         parts = self.parts
-        self._learn(set().union(*texts).difference(parts))
+        new = set().union(*texts).difference(parts)
+        self._learn(new)
         for text in texts:
             yield b"".join(map(parts.__getitem__, text))
-        for part in {p for text in texts for p in text if len(p) > KEEP_CHARS}:
-            del parts[part]
+        for part in new:
+            if len(part) > KEEP_CHARS:
+                del parts[part]
