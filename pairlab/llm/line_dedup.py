@@ -131,18 +131,26 @@ def segment_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def list_lines(docs: DataFrame) -> DataFrame:
     """Every line with a word: ``doc_id``, ``doc`` (the row), ``line``, ``node`` and ``letters``."""
 
+    def listed(rows: list[tuple], lines: list[str]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in letter_counts(lines)], pa.binary())],
+                                          names=["doc_id", "doc", "line", "node", "letters"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lines = [], []
+            rows, lines, chars = [], [], 0
             for doc_id, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for k, line in enumerate((text or "").split("\n")):
                     if line.strip():
                         rows.append((doc_id, doc, k, line_node(line)))
                         lines.append(line)
+                        chars += len(line)
+                if chars >= HASHED_TOGETHER:
+                    yield listed(rows, lines)
+                    rows, lines, chars = [], [], 0
             if lines:
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int64()), strict=True)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in letter_counts(lines)], pa.binary())],
-                                                 names=["doc_id", "doc", "line", "node", "letters"])
+                yield listed(rows, lines)
 
     return docs.mapInArrow(read, "doc_id long, doc long, line int, node long, letters binary")
 
