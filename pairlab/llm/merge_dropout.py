@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,12 @@ class DropoutEncoder:
         return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
+@lru_cache(1)
+def worker_encoder(path: str, rate: float, seed: int) -> DropoutEncoder:
+    """One encoder for all tasks of a worker, so that later tasks find the words it knows."""
+    return DropoutEncoder(path, rate, seed)
+
+
 ENCODED = "doc_id long, ids array<int>, n_ids long, ids_crc32 long, lossless boolean"
 
 
@@ -138,7 +145,7 @@ def encode_documents(docs: DataFrame, model: str, rate: float = RATE, seed: int
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DropoutEncoder(model, rate, seed)
+        encoder = worker_encoder(model, rate, seed)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             ids = [encoder.encode(t, key) for t, key in zip(texts, batch.column(0).to_pylist(), strict=True)]
