@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .storage import read_table, stored
-from .tokens import TextEncoder, vocabulary_path
+from .tokens import vocabulary_path, worker_encoder
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -189,7 +189,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
     """Each document's ids with the separator after them, cut every ``capacity`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(vocabulary), np.array([SEPARATOR_ID], dtype="<u4").tobytes()
+        encoder, end = worker_encoder(vocabulary), np.array([SEPARATOR_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             ids_of = encoder.encode(batch.column(1).to_pylist())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir, join_path
 from .storage import file_store, read_table
-from .tokens import TextEncoder, vocabulary_path
+from .tokens import vocabulary_path, worker_encoder
 
 END_ID = 1
 BLOCK = 1024
@@ -183,7 +183,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, out_dir: str, end_id: in
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = file_store(folder)
-        encoder, end, writer = TextEncoder(vocabulary), np.array([end_id], dtype="<u4").tobytes(), None
+        encoder, end, writer = worker_encoder(vocabulary), np.array([end_id], dtype="<u4").tobytes(), None
         for batch in batches:
             ids_of = encoder.encode(batch.column(1).to_pylist())
             for place, doc_id, ids in zip(batch.column(2).to_pylist(), batch.column(0).to_pylist(), ids_of, strict=True):

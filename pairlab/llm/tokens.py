@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -94,3 +95,9 @@ class TextEncoder:
         for part in new:
             if len(part) > KEEP_CHARS:
                 del parts[part]
+
+
+@lru_cache(1)
+def worker_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a worker, so that later tasks find the parts it knows."""
+    return TextEncoder(path)
