@@ -23,13 +23,13 @@ def file_name(path: Column | str) -> Column:
 
 
 def folder(path: Column | str, index: int) -> Column:
-    """The ``index``-th (1-based) ``/``-separated part of a path."""
-    return F.element_at(F.split(_col(path), "/"), index)
+    """The ``index``-th (1-based) ``/``-separated part of a path; null if it has fewer."""
+    return F.try_element_at(F.split(_col(path), "/"), F.lit(index))
 
 
 def folder_from_end(path: Column | str, index: int) -> Column:
     """The ``index``-th ``/``-separated part counted from the end (1 is the file name)."""
-    return F.element_at(F.split(_col(path), "/"), -index)
+    return F.try_element_at(F.split(_col(path), "/"), F.lit(-index))
 
 
 def collection(path: Column | str) -> Column:

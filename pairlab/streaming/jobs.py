@@ -22,7 +22,7 @@ from ..operators.raw_images import reject_reason
 from ..operators.sinks import write_png_files
 from ..session import ship_package
 from ..sources.tables import IMAGE_FILES, RUN_METRICS
-from .tables import batch_path, read_batches, write_once
+from .tables import batch_path, completed_batches, read_batches, write_once
 from .tracker import track_paths
 
 DEFAULT_MAX_FILES = 32
@@ -120,9 +120,9 @@ def stream_class_counts(spark: SparkSession, landing_dir: str, out_dir: str, max
     root = os.path.join(out_dir, "counts")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        deltas = (df.where(F.col("class_key").isNotNull()).select(F.col("class_key"), F.lit(1).alias("d"))
-                  .unionByName(df.where(F.col("old_class").isNotNull()).select(F.col("old_class").alias("class_key"),
-                                                                                F.lit(-1).alias("d"))))
+        # One pass over the batch: reading it twice would run the stateful stage twice.
+        both = F.array(F.struct(F.col("class_key"), F.lit(1).alias("d")), F.struct(F.col("old_class").alias("class_key"), F.lit(-1).alias("d")))
+        deltas = df.select(F.explode(both).alias("x")).select("x.class_key", "x.d").where("class_key is not null")
         prev = _latest_counts(spark, root, before=batch_id)
         rows = deltas.groupBy("class_key").agg(F.sum("d").alias("images"))
         if prev is not None:
@@ -138,10 +138,8 @@ def stream_class_counts(spark: SparkSession, landing_dir: str, out_dir: str, max
 
 
 def _latest_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    from .tables import completed_batches
-
-    done = [p for p in completed_batches(root) if before is None or int(p.rsplit("=", 1)[1]) < before]
-    return spark.read.schema("class_key string, images bigint").parquet(done[-1]) if done else None
+    done = {batch: path for batch, path in completed_batches(spark, root).items() if before is None or batch < before}
+    return spark.read.schema("class_key string, images bigint").parquet(done[max(done)]) if done else None
 
 
 # --------------------------------------------------------------------------- landing volume

@@ -1,14 +1,30 @@
-"""Idempotent per-batch writes and the folded views built on top of them."""
+"""Idempotent per-batch writes and the folded views built on top of them.
+
+Folders are listed through Hadoop's file API, so a table may live in any store Spark can use.
+Each attempt at a batch writes to a folder of its own and counts only once it is complete, so
+what an interrupted attempt left behind is never read.
+"""
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import join_path
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(f.getPath().getName() for f in store.listStatus(folder)) if store.exists(folder) else []
+
 
-def is_complete(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def complete_attempt(spark: SparkSession, path: str) -> str | None:
+    """The folder of the first complete attempt at the batch in ``path``."""
+    attempts = (join_path(path, name) for name in list_folder(spark, path) if name.startswith("attempt-"))
+    return next((a for a in attempts if "_SUCCESS" in list_folder(spark, a)), None)
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
@@ -17,29 +33,26 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Returns whether it wrote.  Batch contents are deterministic, so skipping a complete
     copy is the same as writing it again.
     """
-    if is_complete(path):
+    if complete_attempt(df.sparkSession, path):
         return False
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    df.write.parquet(join_path(path, f"attempt-{uuid.uuid4().hex}"), partitionBy=partition_by)
     return True
 
 
 def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id:09d}")
+    return join_path(root, f"batch={batch_id:09d}")
 
 
-def completed_batches(root: str) -> list[str]:
-    if not os.path.isdir(root):
-        return []
-    return sorted(os.path.join(root, d) for d in os.listdir(root)
-                  if d.startswith("batch=") and is_complete(os.path.join(root, d)))
+def completed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Number and folder of every batch under ``root`` with a complete copy."""
+    found = {int(name.split("=")[1]): complete_attempt(spark, join_path(root, name))
+             for name in list_folder(spark, root) if name.startswith("batch=")}
+    return {batch: path for batch, path in found.items() if path}
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Union of every complete batch folder under ``root`` (empty with ``schema`` if none)."""
-    paths = completed_batches(root)
+    paths = completed_batches(spark, root).values()
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -38,3 +38,7 @@ def test_class_target(spark):
     key = names.class_key(names.file_name("p"))
     got = [r[0] for r in df.select(names.class_target("p", key)).collect()]
     assert got == ["by_class/25/a$25-over.png", "by_class/12/cards$12f_x1.jpg"]
+
+
+def test_short_paths_have_no_folder(spark):
+    assert _apply(spark, ["x.png", "raw/cards/3.png", ""], names.collection) == [None, "cards", None]
