@@ -5,7 +5,7 @@ best piece first.  When a pair's turn comes, a hash of the seed, the variant, th
 place decides whether the merge is skipped.  A text so gets other pieces than usual, but pieces
 that spell exactly the same text.  With a rate of 0 the ids equal those of the library.
 
-No piece continues across the start of a word, so words are encoded one by one.  Each has up to
+No piece continues across the start of a word or of a line, so words are encoded one by one.  Each has up to
 ``VARIANTS`` segmentations per seed; the document's id and the word's place choose among them.
 """
 
@@ -15,8 +15,10 @@ import heapq
 import os
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,20 @@ MODEL = "piece_bpe_32k.model"
 RATE = 0.1
 SEED = 17
 VARIANTS = 8
-KEEP_WORDS = 500_000
+
+#: Words and ids kept in memory before they are forgotten, and the characters encoded together.
+KEEP_WORDS, KEEP_IDS, BATCH_CHARS = 500_000, 10_000_000, 2_000_000
+
+#: The longest word encoded together with others, and their number.
+SHORT, TOGETHER = 64, 5_000
 
 SPACE = "▁"
-WORD = re.compile(" *[^ ]+| +")
+WORD = re.compile(r" *[^ \n]+| +|\n+")
+
+#: Low bits of an agenda number, which hold a place in a word; and the number of no pair.
+PLACE_BITS = 32
+PLACES = (1 << PLACE_BITS) - 1
+NO_PAIR = (1 << 63) - 1
 
 
 def model_path(folder: str | None = None) -> str:
@@ -41,14 +53,25 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
+def keyed_hash(number, key):
+    """32-bit hash of an integer, or of an array of unsigned 64-bit integers."""
+    x = (number ^ key) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
+    x = (x ^ x >> 32) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF
+    return x >> 32
+
+
 class DropoutEncoder:
-    """Texts to piece ids and back."""
+    """Texts to piece ids and back.
+
+    Pieces are known by their rank, the best score first.  A pair's number on the agenda is the
+    rank of the piece it forms, then its place in the word, so the least number is next.
+    """
 
     def __init__(self, path: str, rate: float = RATE, seed: int = SEED):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        self.ids, self.scores, self.bytes = {}, {}, {}
+        ids, scores, self.bytes = {}, {}, {}
         self.spelled: list[bytes] = []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -58,32 +81,51 @@ class DropoutEncoder:
             elif model.is_control(i) or model.is_unknown(i):
                 self.spelled.append(b"")
             else:
-                self.ids[piece], self.scores[piece] = i, model.get_score(i)
+                ids[piece], scores[piece] = i, model.get_score(i)
                 self.spelled.append(piece.replace(SPACE, " ").encode())
+        self.ids = ids
+        self.ranks = {piece: rank for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True))}
+        self.none = len(self.ranks)
+        self.rank_ids = np.array([ids[piece] for piece in self.ranks], dtype="<i4")
+        self.char_ranks = np.full(0x110000, self.none)
+        for piece, rank in self.ranks.items():
+            if len(piece) == 1:
+                self.char_ranks[ord(piece)] = rank
+        # Short words whose characters all have pieces; the sign for a space stands for spaces only.
+        letters = re.escape("".join(c for c in self.ranks if len(c) == 1 and c != SPACE))
+        self.plain = re.compile(f"[ {letters}]{{1,{SHORT}}}").fullmatch
+        pairs = {self.ranks[piece[:k]] * (self.none + 1) + self.ranks[piece[k:]]: rank for piece, rank in self.ranks.items()
+                 for k in range(1, len(piece)) if piece[:k] in self.ranks and piece[k:] in self.ranks}
+        self.pairs = np.array(sorted(pairs))
+        self.pair_ranks = np.array([pairs[pair] for pair in self.pairs.tolist()])
         self.limit, self.seed = int(rate * 2**32), seed
-        self.known: dict[tuple[str, int], bytes] = {}
+        self.keys = [xxhash.xxh64_intdigest(f"{seed} {variant}") for variant in range(VARIANTS)]
+        self.forget()
 
-    def skips(self, piece: str, place: int, variant: int) -> bool:
-        """Whether this merge is left out."""
-        return xxhash.xxh32_intdigest(f"{variant} {place} {piece}".encode(), self.seed) < self.limit
+    def forget(self) -> None:
+        """Start without known words: their numbers, and where the ids of each variant lie in ``known``."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.starts, self.sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.known = np.zeros(0, dtype="<i4")
 
     def segment(self, word: str, variant: int) -> list[str]:
-        """Pieces of a word whose spaces are written as the model writes them."""
+        """Pieces of one word, of any length, whose spaces are written as the model writes them."""
         parts: list[str | None] = list(word)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
+        agenda: list[tuple[int, int, str]] = []
 
         def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts) and (score := self.scores.get(piece := parts[left] + parts[right])) is not None:
-                heapq.heappush(agenda, (-score, left, right, piece))
+            if left >= 0 and right < len(parts) and (rank := self.ranks.get(piece := parts[left] + parts[right])) is not None:
+                heapq.heappush(agenda, (rank << PLACE_BITS | left, right, piece))
 
         for k in range(1, len(parts)):
             propose(k - 1, k)
         while agenda:
-            _, left, right, piece = heapq.heappop(agenda)
+            number, right, piece = heapq.heappop(agenda)
+            left = number & PLACES
             if parts[left] is None or parts[right] is None or parts[left] + parts[right] != piece:
                 continue
-            if self.limit and self.skips(piece, left, variant):
+            if keyed_hash(number, self.keys[variant]) < self.limit:
                 continue
             parts[left], parts[right] = piece, None
             after[left] = after[right]
@@ -93,7 +135,7 @@ class DropoutEncoder:
             propose(left, after[left])
         return [p for p in parts if p is not None]
 
-    def word_ids(self, word: str, variant: int) -> bytes:
+    def word_ids(self, word: str, variant: int) -> list[int]:
         # A space sign in the text itself is spelled in bytes, or it would come back as a space.
         ids = []
         for k, part in enumerate(word.split(SPACE)):
@@ -101,26 +143,99 @@ class DropoutEncoder:
                 ids += [self.bytes[b] for b in SPACE.encode()]
             for piece in self.segment(part.replace(" ", SPACE), variant):
                 ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return np.array(ids, dtype="<i4").tobytes()
+        return ids
+
+    def agenda_numbers(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Agenda numbers of pairs of pieces; ``NO_PAIR`` where they form none."""
+        pair = left * (self.none + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at] << PLACE_BITS | place, NO_PAIR)
+
+    def short_word_ids(self, words: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``word_ids`` for many ``plain`` words at once: how many ids each has, and all ids.
+
+        Each round takes the next pair from the agenda of every word.
+        """
+        # An empty place ends each word and pairs with nothing.
+        chars = np.frombuffer("\0".join([*words, ""]).replace(" ", SPACE).encode("utf-32-le"), dtype="<u4")
+        sizes = np.array([len(w) + 1 for w in words])
+        starts = np.cumsum(sizes) - sizes
+        pieces = np.where(chars == 0, self.none, self.char_ranks[chars])
+        here = np.arange(len(chars))
+        place = here - np.repeat(starts, sizes)
+        before, after = here - 1, here + 1
+        due = self.agenda_numbers(pieces, np.roll(pieces, -1), place)
+        keys = np.array(self.keys, dtype=np.uint64)[variants]
+        while True:
+            number = np.minimum.reduceat(due, starts)
+            on = np.flatnonzero(number != NO_PAIR)
+            if not len(on):
+                break
+            number = number[on]
+            left = starts[on] + (number & PLACES)
+            due[left] = NO_PAIR
+            merged = keyed_hash(number.astype(np.uint64), keys[on]) >= self.limit
+            left, number = left[merged], number[merged]
+            right, previous = after[left], before[left]
+            following = after[right]
+            pieces[left], pieces[right], due[right] = number >> PLACE_BITS, self.none, NO_PAIR
+            after[left], before[following] = following, left
+            due[left] = self.agenda_numbers(pieces[left], pieces[following], place[left])
+            due[previous] = self.agenda_numbers(pieces[previous], pieces[left], place[previous])
+        left_over = pieces != self.none
+        return np.add.reduceat(left_over, starts, dtype=np.int64), self.rank_ids[pieces[left_over]]
+
+    def learn(self, new: np.ndarray) -> None:
+        """Encode words not known yet, each given as its number times ``VARIANTS`` plus a variant."""
+        names = list(self.numbers)
+        words, variants = [names[number] for number in (new // VARIANTS).tolist()], new % VARIANTS
+        plain = np.array([self.plain(word) is not None for word in words])
+        order = np.argsort([len(word) for word in words], kind="stable")
+        short, sizes, ids = order[plain[order]], [], []
+        for k in range(0, len(short), TOGETHER):
+            some = short[k:k + TOGETHER]
+            for found, part in zip((sizes, ids), self.short_word_ids([words[i] for i in some.tolist()], variants[some]), strict=True):
+                found.append(part)
+        other = np.flatnonzero(~plain)
+        for i in other.tolist():
+            ids.append(np.array(self.word_ids(words[i], int(variants[i])), dtype="<i4"))
+            sizes.append([len(ids[-1])])
+        at, sizes = new[np.concatenate([short, other])], np.concatenate(sizes)
+        self.sizes[at], self.starts[at] = sizes, len(self.known) + np.cumsum(sizes) - sizes
+        self.known = np.concatenate([self.known, *ids])
+
+    def encode_all(self, texts: list[str | None], keys: list[int | None]) -> Iterator[np.ndarray]:
+        """Piece ids of each text; its key stands for the document and varies the merges left out."""
+        some, variants, chars = [], [], 0
+        for text, key in zip(texts, keys, strict=True):
+            some.append(WORD.findall(" " + text) if text else [])
+            places = np.arange(len(some[-1]), dtype=np.uint64)
+            key = xxhash.xxh64_intdigest(str(key), self.seed)
+            variants.append((keyed_hash(places, key) % VARIANTS if self.limit else 0 * places).astype(np.int64))
+            chars += len(text or "")
+            if chars >= BATCH_CHARS:
+                yield from self._encode_words(some, variants)
+                some, variants, chars = [], [], 0
+        if some:
+            yield from self._encode_words(some, variants)
+
+    def _encode_words(self, texts: list[list[str]], variants: list[np.ndarray]) -> Iterator[np.ndarray]:
+        if len(self.numbers) > KEEP_WORDS or len(self.known) > KEEP_IDS:
+            self.forget()
+        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), dtype=np.int64) * VARIANTS + np.concatenate(variants)
+        more = len(self.numbers) * VARIANTS - len(self.starts)
+        self.starts = np.concatenate([self.starts, np.full(more, -1)])
+        self.sizes = np.concatenate([self.sizes, np.zeros(more, dtype=np.int64)])
+        if len(new := np.unique(at[self.starts[at] < 0])):
+            self.learn(new)
+        sizes = self.sizes[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.known[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        yield from np.split(ids, ends[np.cumsum([len(words) for words in texts])[:-1]])
 
     def encode(self, text: str | None, key: int = 0) -> np.ndarray:
-        """Piece ids of a text; ``key`` stands for the document and varies the merges left out."""
-        if not text:
-            return np.zeros(0, dtype="<i4")
-        if len(self.known) > KEEP_WORDS:
-            self.known.clear()
-        known, out = self.known, []
-        variant = xxhash.xxh32_intdigest(str(key).encode(), self.seed) if self.limit else 0
-        for word in WORD.findall(" " + text):
-            if self.limit:
-                variant = (variant * 1_103_515_245 + 12_345) & 0x7FFFFFFF
-            at = word, (variant >> 16) % VARIANTS
-            if (ids := known.get(at)) is None:
-                ids = self.word_ids(*at)
-                if len(word) <= 64:
-                    known[at] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), dtype="<i4")
+        """Piece ids of one text."""
+        return next(self.encode_all([text], [key]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the pieces spell."""
@@ -148,7 +263,7 @@ def encode_documents(docs: DataFrame, model: str, rate: float = RATE, seed: int
         encoder = worker_encoder(model, rate, seed)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            ids = [encoder.encode(t, key) for t, key in zip(texts, batch.column(0).to_pylist(), strict=True)]
+            ids = list(encoder.encode_all(texts, batch.column(0).to_pylist()))
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             columns = [batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, "<i4")])),
                        pa.array(np.diff(offsets).astype(np.int64)), pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64()),

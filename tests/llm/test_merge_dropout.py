@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from pairlab.llm.merge_dropout import DropoutEncoder, encode_documents, model_path
+from pairlab.llm import merge_dropout
+from pairlab.llm.merge_dropout import VARIANTS, DropoutEncoder, encode_documents, model_path
 
 TEXTS = ["Hello world", "  two  spaces ", "a\n\n b\t", "été straße ñandú 日本語 🙂", " ", "x" * 3000, "▁ sign ▁", "\x00\x1f", "don't 12,345.67!"]
 
@@ -38,6 +40,23 @@ def test_dropout_varies_by_document_and_repeats_by_seed():
     assert len(DropoutEncoder(model_path(), 0).encode(text)) < len(one.encode(text)) < len(DropoutEncoder(model_path(), 1).encode(text))
 
 
+def test_words_encoded_together_equal_words_encoded_alone():
+    encoder = DropoutEncoder(model_path(), rate=0.3)
+    words = [w for t in TEXTS for w in (" international", " organisation", "  two", " a", " ", *t.split(" ")) if encoder.plain(w)]
+    variants = np.arange(len(words)) % VARIANTS
+    sizes, ids = encoder.short_word_ids(words, variants)
+    alone = [encoder.word_ids(word, variant) for word, variant in zip(words, variants.tolist())]
+    assert sizes.tolist() == [len(a) for a in alone] and ids.tolist() == sum(alone, [])
+
+
+def test_forgetting_words_changes_nothing(monkeypatch):
+    texts, keys = [*TEXTS, None] * 3, list(range(3 * len(TEXTS) + 3))
+    expected = [ids.tolist() for ids in DropoutEncoder(model_path()).encode_all(texts, keys)]
+    monkeypatch.setattr(merge_dropout, "KEEP_WORDS", 3)
+    monkeypatch.setattr(merge_dropout, "BATCH_CHARS", 10)
+    assert [ids.tolist() for ids in DropoutEncoder(model_path()).encode_all(texts, keys)] == expected
+
+
 def test_tables(spark):
     rows = [(1, None, "x"), (2, "", "x"), (None, "no id", "x"), (3, "word " * 50_000, "x"), (3, "again", "x"), (3, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
