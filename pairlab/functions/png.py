@@ -47,47 +47,34 @@ def _chunks(buf: bytes):
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Pixel bytes of filtered rows.
+
+    A pixel depends on its left, upper and upper-left neighbours, so all pixels whose column
+    plus row is the same can be restored together: one NumPy step per diagonal.
+    """
     rows = raw.reshape(height, stride + 1)
     types = rows[:, 0]
     if types.max(initial=0) > 4:
         raise PngError("bad filter type")
-    out = np.empty((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for r in range(height):
-        line = rows[r, 1:]
-        ft = types[r]
-        if ft == 0:
-            cur = line
-        elif ft == 1:
-            cur = (np.cumsum(line.reshape(-1, bpp).astype(np.int64), axis=0) % 256).astype(np.uint8).reshape(-1)
-        elif ft == 2:
-            cur = line + prev
-        else:
-            cur = _sequential(line, prev, bpp, ft)
-        out[r] = cur
-        prev = out[r]
-    return out
-
-
-def _sequential(line: np.ndarray, prev: np.ndarray, bpp: int, ft: int) -> np.ndarray:
-    """Average and Paeth filters depend on the byte to the left, so they run byte by byte."""
-    x = bytearray(line.tobytes())
-    b = prev.tobytes()
-    n = len(x)
-    if ft == 3:
-        for i in range(n):
-            a = x[i - bpp] if i >= bpp else 0
-            x[i] = (x[i] + ((a + b[i]) >> 1)) & 0xFF
-    else:
-        for i in range(n):
-            a = x[i - bpp] if i >= bpp else 0
-            c = b[i - bpp] if i >= bpp else 0
-            up = b[i]
-            p = a + up - c
-            pa, pb, pc = abs(p - a), abs(p - up), abs(p - c)
-            pred = a if (pa <= pb and pa <= pc) else (up if pb <= pc else c)
-            x[i] = (x[i] + pred) & 0xFF
-    return np.frombuffer(bytes(x), dtype=np.uint8)
+    if not types.any():
+        return rows[:, 1:]
+    width = stride // bpp
+    # Row r is shifted right by r, which turns diagonals into rows of ``skewed``; one row and
+    # one column of zeros stand for the neighbours outside the image.
+    skewed = np.zeros((width + height + 1, height + 1, bpp), dtype=np.int16)
+    row, column = np.indices((height, width))
+    skewed[row + column + 2, row + 1] = rows[:, 1:].reshape(height, width, bpp)
+    filters = types[:, None]
+    for d in range(2, width + height + 1):
+        first, last = max(0, d - 1 - width), min(height, d - 1)
+        left, up, corner = skewed[d - 1, first + 1:last + 1], skewed[d - 1, first:last], skewed[d - 2, first:last]
+        to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+        to_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        kind = filters[first:last]
+        skewed[d, first + 1:last + 1] += np.choose(kind, (0, left, up, (left + up) >> 1, nearest))
+        skewed[d, first + 1:last + 1] &= 255
+    return skewed[row + column + 2, row + 1].astype(np.uint8).reshape(height, stride)
 
 
 def decode(buf: bytes) -> tuple[int, int, int, str, bytes]:
