@@ -47,14 +47,13 @@ def test_parameter_counts():
 
 
 def _samples(spark, n, seed):
+    """Made-up pairs: equal pictures for label 1, unrelated ones for label 0."""
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):
-        y = int(i % 2)
-        base = rng.random(4096).astype(np.float32)
-        other = base if y else rng.random(4096).astype(np.float32)
-        rows.append((i, base.tolist(), (other + 0.01 * rng.random(4096)).astype(np.float32).tolist(), y))
-    return spark.createDataFrame(rows, "pair_id bigint, left array<float>, right array<float>, label int")
+        one, other = rng.bytes(4096), rng.bytes(4096)
+        rows.append((i, one, one if i % 2 else other, i % 2))
+    return spark.createDataFrame(rows, "pair_id bigint, left binary, right binary, label int")
 
 
 def test_one_shard_is_sequential_adam(spark):
@@ -81,6 +80,15 @@ def test_one_shard_is_sequential_adam(spark):
     assert all(math.isfinite(v) for *_, v in history)
 
 
+def test_continued_training_starts_adam_anew(spark):
+    cfg = N.TrainConfig(epochs=1, dropout=0.0)
+    train, init = _samples(spark, 20, 1), N.init_params("regularized", 7)
+    params, history = training.train_pair_model(train, train, cfg, init=init, start_epoch=64)
+    # Adam's first step moves no weight by more than the learning rate.
+    assert max(np.abs(params[k] - init[k]).max() for k in N.trainable("regularized")) <= cfg.learning_rate * 1.0001
+    assert [(split, epoch, step) for _, split, epoch, step, *_ in history] == [("validation", 65, 65)]
+
+
 def test_several_shards_average(spark):
     cfg = N.TrainConfig(epochs=1, dropout=0.0)
     params, _ = training.train_pair_model(_samples(spark, 60, 2), _samples(spark, 10, 3), cfg, rows_per_shard=20)
