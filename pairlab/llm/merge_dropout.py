@@ -1,12 +1,14 @@
 """Encode and decode text with a SentencePiece BPE model, leaving out merges at random but repeatably.
 
 Encoding starts from single characters and an agenda of neighbouring pairs that form a piece,
-best piece first.  When a pair's turn comes, a hash of the seed, the variant, the piece and its
-place decides whether the merge is skipped.  A text so gets other pieces than usual, but pieces
-that spell exactly the same text.  With a rate of 0 the ids equal those of the library.
-
-No piece continues across the start of a word or of a line, so words are encoded one by one.  Each has up to
-``VARIANTS`` segmentations per seed; the document's id and the word's place choose among them.
+best piece first.  When a pair's turn comes, a hash of the seed, the document's id, the word's
+place in it, the piece and its place in the word decides whether the merge is skipped.  A text so
+gets other pieces than usual, but pieces that spell exactly the same text.  With a rate of 0 the
+ids equal those of the library.
+
+No piece continues across the start of a word or of a line, so words are encoded one by one.  The
+ids of a word without skipped merges are remembered, with the merges that lead to them; where none
+of these is skipped, they hold.  All other occurrences are encoded on their own.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,8 @@ from .storage import read_table
 MODEL = "piece_bpe_32k.model"
 RATE = 0.1
 SEED = 17
-VARIANTS = 8
 
-#: Words and ids kept in memory before they are forgotten, and the characters encoded together.
+#: Words and ids (or merges) kept in memory before they are forgotten, and the characters encoded together.
 KEEP_WORDS, KEEP_IDS, BATCH_CHARS = 500_000, 10_000_000, 2_000_000
 
 #: The longest word encoded together with others, and their number.
@@ -53,11 +54,15 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def keyed_hash(number, key):
-    """32-bit hash of an integer, or of an array of unsigned 64-bit integers."""
+def mixed(number, key):
+    """64-bit hash of an integer, or of an array of unsigned 64-bit integers."""
     x = (number ^ key) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-    x = (x ^ x >> 32) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF
-    return x >> 32
+    return (x ^ x >> 32) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF
+
+
+def keyed_hash(number, key):
+    """The upper, better half of ``mixed``."""
+    return mixed(number, key) >> 32
 
 
 class DropoutEncoder:
@@ -99,17 +104,20 @@ class DropoutEncoder:
         self.pairs = np.array(sorted(pairs))
         self.pair_ranks = np.array([pairs[pair] for pair in self.pairs.tolist()])
         self.limit, self.seed = int(rate * 2**32), seed
-        self.keys = [xxhash.xxh64_intdigest(f"{seed} {variant}") for variant in range(VARIANTS)]
         self.forget()
 
     def forget(self) -> None:
-        """Start without known words: their numbers, and where the ids of each variant lie in ``known``."""
+        """Start without known words: their numbers, and where the ids and merges of each lie."""
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        self.starts, self.sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        self.known = np.zeros(0, dtype="<i4")
+        self.starts, self.sizes, self.merge_starts, self.merge_sizes = (np.zeros(0, dtype=np.int64) for _ in range(4))
+        self.known, self.merges = np.zeros(0, dtype="<i4"), np.zeros(0, dtype=np.uint64)
 
-    def segment(self, word: str, variant: int) -> list[str]:
-        """Pieces of one word, of any length, whose spaces are written as the model writes them."""
+    def segment(self, word: str, key: int | None, start: int, merges: list[int]) -> list[str]:
+        """Pieces of a part of a word, of any length, whose spaces are written as the model writes them.
+
+        ``start`` is the part's place in the word.  Without a key no merge is skipped.  The merges
+        made are added to ``merges``.
+        """
         parts: list[str | None] = list(word)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         agenda: list[tuple[int, int, str]] = []
@@ -125,8 +133,9 @@ class DropoutEncoder:
             left = number & PLACES
             if parts[left] is None or parts[right] is None or parts[left] + parts[right] != piece:
                 continue
-            if keyed_hash(number, self.keys[variant]) < self.limit:
+            if key is not None and keyed_hash(number + start, key) < self.limit:
                 continue
+            merges.append(number + start)
             parts[left], parts[right] = piece, None
             after[left] = after[right]
             if after[right] < len(parts):
@@ -135,15 +144,17 @@ class DropoutEncoder:
             propose(left, after[left])
         return [p for p in parts if p is not None]
 
-    def word_ids(self, word: str, variant: int) -> list[int]:
+    def word_ids(self, word: str, key: int | None = None) -> tuple[list[int], list[int]]:
+        """Ids and merges of one word."""
         # A space sign in the text itself is spelled in bytes, or it would come back as a space.
-        ids = []
+        ids, merges, start = [], [], 0
         for k, part in enumerate(word.split(SPACE)):
             if k:
                 ids += [self.bytes[b] for b in SPACE.encode()]
-            for piece in self.segment(part.replace(" ", SPACE), variant):
+            for piece in self.segment(part.replace(" ", SPACE), key, start, merges):
                 ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return ids
+            start += len(part) + 1
+        return ids, merges
 
     def agenda_numbers(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Agenda numbers of pairs of pieces; ``NO_PAIR`` where they form none."""
@@ -151,9 +162,10 @@ class DropoutEncoder:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.pair_ranks[at] << PLACE_BITS | place, NO_PAIR)
 
-    def short_word_ids(self, words: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """As ``word_ids`` for many ``plain`` words at once: how many ids each has, and all ids.
+    def short_word_ids(self, words: list[str], keys: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """As ``word_ids`` for many ``plain`` words at once.
 
+        Returns how many ids each has, all ids, and, without keys, the word and number of each merge.
         Each round takes the next pair from the agenda of every word.
         """
         # An empty place ends each word and pairs with nothing.
@@ -165,7 +177,7 @@ class DropoutEncoder:
         place = here - np.repeat(starts, sizes)
         before, after = here - 1, here + 1
         due = self.agenda_numbers(pieces, np.roll(pieces, -1), place)
-        keys = np.array(self.keys, dtype=np.uint64)[variants]
+        owners, merges = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         while True:
             number = np.minimum.reduceat(due, starts)
             on = np.flatnonzero(number != NO_PAIR)
@@ -174,8 +186,12 @@ class DropoutEncoder:
             number = number[on]
             left = starts[on] + (number & PLACES)
             due[left] = NO_PAIR
-            merged = keyed_hash(number.astype(np.uint64), keys[on]) >= self.limit
-            left, number = left[merged], number[merged]
+            if keys is None:
+                owners.append(on)
+                merges.append(number)
+            else:
+                merged = keyed_hash(number.astype(np.uint64), keys[on]) >= self.limit
+                left, number = left[merged], number[merged]
             right, previous = after[left], before[left]
             following = after[right]
             pieces[left], pieces[right], due[right] = number >> PLACE_BITS, self.none, NO_PAIR
@@ -183,54 +199,76 @@ class DropoutEncoder:
             due[left] = self.agenda_numbers(pieces[left], pieces[following], place[left])
             due[previous] = self.agenda_numbers(pieces[previous], pieces[left], place[previous])
         left_over = pieces != self.none
-        return np.add.reduceat(left_over, starts, dtype=np.int64), self.rank_ids[pieces[left_over]]
+        return np.add.reduceat(left_over, starts, dtype=np.int64), self.rank_ids[pieces[left_over]], np.concatenate(owners), np.concatenate(merges)
 
-    def learn(self, new: np.ndarray) -> None:
-        """Encode words not known yet, each given as its number times ``VARIANTS`` plus a variant."""
-        names = list(self.numbers)
-        words, variants = [names[number] for number in (new // VARIANTS).tolist()], new % VARIANTS
-        plain = np.array([self.plain(word) is not None for word in words])
+    def encode_each(self, words: list[str], keys: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Where the ids of each word start, how many they are, all ids, and the word and number of each merge."""
+        plain = np.array([self.plain(word) is not None for word in words], dtype=bool)
         order = np.argsort([len(word) for word in words], kind="stable")
-        short, sizes, ids = order[plain[order]], [], []
+        short, other = order[plain[order]], np.flatnonzero(~plain)
+        sizes, ids, owners, merges = [], [], [], []
         for k in range(0, len(short), TOGETHER):
             some = short[k:k + TOGETHER]
-            for found, part in zip((sizes, ids), self.short_word_ids([words[i] for i in some.tolist()], variants[some]), strict=True):
-                found.append(part)
-        other = np.flatnonzero(~plain)
+            found = self.short_word_ids([words[i] for i in some.tolist()], None if keys is None else keys[some])
+            for held, part in zip((sizes, ids, owners, merges), (*found[:2], some[found[2]], found[3]), strict=True):
+                held.append(part)
         for i in other.tolist():
-            ids.append(np.array(self.word_ids(words[i], int(variants[i])), dtype="<i4"))
-            sizes.append([len(ids[-1])])
-        at, sizes = new[np.concatenate([short, other])], np.concatenate(sizes)
-        self.sizes[at], self.starts[at] = sizes, len(self.known) + np.cumsum(sizes) - sizes
-        self.known = np.concatenate([self.known, *ids])
+            spelled, made = self.word_ids(words[i], None if keys is None else int(keys[i]))
+            sizes.append([len(spelled)])
+            ids.append(np.array(spelled, dtype="<i4"))
+            owners.append(np.full(len(made), i))
+            merges.append(np.array(made, dtype=np.int64))
+        at, found = np.concatenate([short, other]), np.concatenate(sizes)
+        starts, sizes = np.zeros((2, len(words)), dtype=np.int64)
+        starts[at], sizes[at] = np.cumsum(found) - found, found
+        return starts, sizes, np.concatenate(ids), np.concatenate(owners), np.concatenate(merges)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words not known yet, in the order of their numbers, without skipping a merge."""
+        starts, sizes, ids, owners, merges = self.encode_each(words)
+        made = np.bincount(owners, minlength=len(words))
+        self.starts = np.concatenate([self.starts, len(self.known) + starts])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.merge_starts = np.concatenate([self.merge_starts, len(self.merges) + np.cumsum(made) - made])
+        self.merge_sizes = np.concatenate([self.merge_sizes, made])
+        self.known = np.concatenate([self.known, ids])
+        self.merges = np.concatenate([self.merges, merges[np.argsort(owners, kind="stable")].astype(np.uint64)])
+
+    def with_skips(self, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Positions of the occurrences, given by word number and key, in which a merge is skipped."""
+        sizes = self.merge_sizes[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        merges = self.merges[np.repeat(self.merge_starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        skipped = np.concatenate([[0], np.cumsum(keyed_hash(merges, np.repeat(keys, sizes)) < self.limit)])
+        return np.flatnonzero(skipped[ends[1:]] > skipped[ends[:-1]])
 
     def encode_all(self, texts: list[str | None], keys: list[int | None]) -> Iterator[np.ndarray]:
         """Piece ids of each text; its key stands for the document and varies the merges left out."""
-        some, variants, chars = [], [], 0
+        some, word_keys, chars = [], [], 0
         for text, key in zip(texts, keys, strict=True):
             some.append(WORD.findall(" " + text) if text else [])
-            places = np.arange(len(some[-1]), dtype=np.uint64)
-            key = xxhash.xxh64_intdigest(str(key), self.seed)
-            variants.append((keyed_hash(places, key) % VARIANTS if self.limit else 0 * places).astype(np.int64))
+            word_keys.append(mixed(np.arange(len(some[-1]), dtype=np.uint64), xxhash.xxh64_intdigest(str(key), self.seed)))
             chars += len(text or "")
             if chars >= BATCH_CHARS:
-                yield from self._encode_words(some, variants)
-                some, variants, chars = [], [], 0
+                yield from self._encode_words(some, word_keys)
+                some, word_keys, chars = [], [], 0
         if some:
-            yield from self._encode_words(some, variants)
+            yield from self._encode_words(some, word_keys)
 
-    def _encode_words(self, texts: list[list[str]], variants: list[np.ndarray]) -> Iterator[np.ndarray]:
-        if len(self.numbers) > KEEP_WORDS or len(self.known) > KEEP_IDS:
+    def _encode_words(self, texts: list[list[str]], keys: list[np.ndarray]) -> Iterator[np.ndarray]:
+        if len(self.numbers) > KEEP_WORDS or max(len(self.known), len(self.merges)) > KEEP_IDS:
             self.forget()
-        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), dtype=np.int64) * VARIANTS + np.concatenate(variants)
-        more = len(self.numbers) * VARIANTS - len(self.starts)
-        self.starts = np.concatenate([self.starts, np.full(more, -1)])
-        self.sizes = np.concatenate([self.sizes, np.zeros(more, dtype=np.int64)])
-        if len(new := np.unique(at[self.starts[at] < 0])):
-            self.learn(new)
-        sizes = self.sizes[at]
+        words, keys = list(chain.from_iterable(texts)), np.concatenate(keys)
+        at = np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        if len(self.numbers) > len(self.starts):
+            self.learn(list(islice(self.numbers, len(self.starts), None)))
+        starts, sizes, known = self.starts[at], self.sizes[at], self.known
+        if self.limit and len(own := self.with_skips(at, keys)):
+            own_starts, sizes[own], ids, *_ = self.encode_each([words[i] for i in own.tolist()], keys[own])
+            starts[own] = len(known) + own_starts
+            known = np.concatenate([known, ids])
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.known[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids = known[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
         yield from np.split(ids, ends[np.cumsum([len(words) for words in texts])[:-1]])
 
     def encode(self, text: str | None, key: int = 0) -> np.ndarray:

@@ -6,10 +6,11 @@ import os
 
 import numpy as np
 import pytest
+import xxhash
 from sentencepiece import SentencePieceProcessor
 
 from pairlab.llm import merge_dropout
-from pairlab.llm.merge_dropout import VARIANTS, DropoutEncoder, encode_documents, model_path
+from pairlab.llm.merge_dropout import DropoutEncoder, encode_documents, keyed_hash, mixed, model_path
 
 TEXTS = ["Hello world", "  two  spaces ", "a\n\n b\t", "été straße ñandú 日本語 🙂", " ", "x" * 3000, "▁ sign ▁", "\x00\x1f", "don't 12,345.67!"]
 
@@ -43,10 +44,24 @@ def test_dropout_varies_by_document_and_repeats_by_seed():
 def test_words_encoded_together_equal_words_encoded_alone():
     encoder = DropoutEncoder(model_path(), rate=0.3)
     words = [w for t in TEXTS for w in (" international", " organisation", "  two", " a", " ", *t.split(" ")) if encoder.plain(w)]
-    variants = np.arange(len(words)) % VARIANTS
-    sizes, ids = encoder.short_word_ids(words, variants)
-    alone = [encoder.word_ids(word, variant) for word, variant in zip(words, variants.tolist())]
-    assert sizes.tolist() == [len(a) for a in alone] and ids.tolist() == sum(alone, [])
+    keys = mixed(np.arange(len(words), dtype=np.uint64), 5)
+    for some, each in ((keys, keys.tolist()), (None, [None] * len(words))):
+        sizes, ids, *_ = encoder.short_word_ids(words, some)
+        alone = [encoder.word_ids(word, key)[0] for word, key in zip(words, each, strict=True)]
+        assert sizes.tolist() == [len(a) for a in alone] and ids.tolist() == sum(alone, [])
+
+
+def test_every_occurrence_has_its_own_draws():
+    encoder, word, times = DropoutEncoder(model_path(), rate=0.1), " international", 4000
+    merges = encoder.word_ids(word)[1]
+    ids = encoder.encode((word * times)[1:], 3).tolist()
+    keys = mixed(np.arange(times, dtype=np.uint64), xxhash.xxh64_intdigest("3", encoder.seed)).tolist()
+    alone = [encoder.word_ids(word, key)[0] for key in keys]
+    assert ids == sum(alone, [])
+    assert len(set(map(tuple, alone))) > 30
+    skipped = np.array([keyed_hash(np.array(merges, dtype=np.uint64), key) < encoder.limit for key in keys])
+    assert (abs(skipped.mean(axis=0) - 0.1) < 0.03).all()
+    assert abs(1 - skipped.any(axis=1).mean() - 0.9**len(merges)) < 0.04
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
