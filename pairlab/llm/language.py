@@ -29,6 +29,9 @@ UNKNOWN = "und"
 SYMBOLS = 252
 #: Characters of text whose n-grams are counted together.
 COUNTED_TOGETHER = 250_000
+#: A text is like its nearest language from this share of the score on that all but one in a
+#: thousand recognised texts of the language reach.  Most clean texts score over 0.8, junk under 0.1.
+LEAST_SHARE, LOW_QUANTILE = 0.5, 0.001
 
 
 @lru_cache(1)
@@ -170,8 +173,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+def least_scores(docs: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """The score below which a text is like no language, for each language.
+
+    ``docs`` are labelled texts that the profiles did not learn from.  A language of which none
+    is recognised takes the smallest score of the others.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    found = labelled.select(F.col("lang").cast("string").alias("lang"), language_of("text", profiles).alias("found"))
+    lows = (found.where("found.lang_pred = lang and found.score > 0").groupBy("lang")
+            .agg(F.percentile_approx("found.score", LOW_QUANTILE, 10_000).alias("low")).collect())
+    least = {r.lang: LEAST_SHARE * r.low for r in lows}
+    return {name: least.get(name, min(least.values(), default=0.0)) for name in profiles.languages}
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text has no letters or is like no language at all."""
     profiles = learn_profiles(docs.where(~is_held_out()))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = F.create_map(*(F.lit(x) for pair in least_scores(docs.where(is_held_out()), profiles).items() for x in pair))
     found = language_of("text", profiles)
-    return docs.where(found["score"] > 0) if profiles.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where((found["score"] > 0) & (found["score"] >= least[found["lang_pred"]]))

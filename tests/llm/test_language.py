@@ -43,6 +43,16 @@ def test_odd_rows_have_defined_results(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(20), 93}
 
 
+def test_texts_like_no_language_go(spark):
+    """Letter junk and a language without labels, both made up."""
+    draw = random.Random(2)
+    rows = [(k * 10 + n, made_up_text(lang, 30, k), lang) for k in range(40) for n, lang in enumerate(WORDS)]
+    rows += [(900 + k, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=2000)), draw.choice([None, "xx"]) if k % 4 else None) for k in range(8)]
+    rows += [(950, "живот вода хлеб солнце " * 40, None), (951, made_up_text("xx", 8, 77), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs).collect()} == {r[0] for r in rows if r[0] < 900} | {951}
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     profiles = learn_profiles(docs)
