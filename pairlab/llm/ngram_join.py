@@ -103,8 +103,13 @@ def surviving(a: np.ndarray, b: np.ndarray, signatures: np.ndarray) -> np.ndarra
     return left
 
 
-def sign_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``node`` (a hash of the shingle set, null without words), ``size`` and ``signature``."""
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``doc``, a hash of both that tells rows with the same id apart."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("doc"))
+
+
+def sign_texts(rows: DataFrame) -> DataFrame:
+    """``doc_id``, ``doc``, ``node`` (a hash of the shingle set, null without words), ``size`` and ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -115,10 +120,10 @@ def sign_texts(docs: DataFrame) -> DataFrame:
                 nodes.append(node_of(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
                 signatures.append(signature(shingles) if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())],
-                                             names=["doc_id", "node", "size", "signature"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())],
+                                             names=["doc_id", "doc", "node", "size", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, "doc_id long, node long, size long, signature binary")
+    return rows.mapInArrow(sign, "doc_id long, doc long, node long, size long, signature binary")
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -184,18 +189,16 @@ def similar(common, a, b):
     return 10 * common >= round(10 * THRESHOLD) * (a + b - common)
 
 
-def verified_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def verified_links(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Exact links inside loose groups.
 
-    ``groups`` has ``node``, ``component``, ``doc_id`` (a document with that node), ``copies`` and
+    ``groups`` has ``node``, ``component``, ``doc`` (a document with that node), ``copies`` and
     ``size``.  Returns rows ``a``, ``b`` with ``links`` documents that ``a`` gained, and ``b`` a node
     it is linked to, directly or through others.
     """
     totals = groups.groupBy("component").agg(F.count(F.lit(1)).alias("_nodes"), F.sum("size").alias("_shingles"))
     parts = F.ceil(F.greatest(F.col("_nodes") / GROUP_NODES, F.col("_shingles") / GROUP_SHINGLES))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    same = texts["doc_id"].eqNullSafe(groups["doc_id"])
-    rows = texts.join(groups, same).drop("doc_id").join(totals, "component")
+    rows = rows.select("doc", "text").join(groups, "doc").drop("doc").join(totals, "component")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -207,7 +210,7 @@ def verified_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
                 sets, at, seen = [], [], set()
                 for k in range(start, end):
                     shingles = shingler(table["text"][k].as_py())
-                    # A document id may stand for several texts; only the node's own counts.
+                    # A row may occur several times; it counts once.
                     if len(shingles) and node_of(shingles) == node[k] and node[k] not in seen:
                         seen.add(int(node[k]))
                         sets.append(shingles)
@@ -232,6 +235,27 @@ def verified_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return in_part_pairs(rows, "component", parts).mapInArrow(verify, "a long, b long, links long")
 
 
+def duplicate_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row of ``docs`` with its node, and for each node ``n_links`` and ``first``, the first row of its class.
+
+    Rows without an id come after those with one.
+    """
+    rows = told_apart(docs)
+    signed = stored(sign_texts(rows), "signatures")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc")).alias("first")
+    nodes = stored(signed.where("node is not null").groupBy("node").agg(
+        first, F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")), "nodes")
+    loose = connected_components(likely_links(nodes))
+    links = stored(verified_links(rows, loose.join(nodes.select("node", "first.doc", "copies", "size"), "node")), "links")
+    classes = connected_components(links.select("a", "b")).join(nodes.select("node", "first"), "node")
+    least = classes.groupBy("component").agg(F.min("first").alias("least"))
+    known = (links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+             .join(classes.select("node", "component"), "node").join(least, "component").select("node", "links", "least"))
+    found = nodes.select("node", "first", "copies").join(known, "node", "left").select(
+        "node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("least", "first").alias("first"))
+    return signed.select("doc_id", "doc", "node"), stored(found, "classes")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class and number of links of every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
@@ -240,19 +264,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A text of fewer than five words is one shingle; one without words, or null, has no links and
     is a class by itself.  Repeated rows are copies of each other.
     """
-    signed = stored(sign_texts(docs), "signatures")
-    nodes = stored(signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")), "nodes")
-    loose = connected_components(likely_links(nodes))
-    links = stored(verified_links(docs, loose.join(nodes.drop("signature"), "node")), "links")
-    classes = connected_components(links.select("a", "b")).join(nodes.select("node", "doc_id"), "node")
-    least = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    known = (links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-             .join(classes.select("node", "component"), "node").join(least, "component").select("node", "links", "class_id"))
-    found = stored(nodes.select("node", "doc_id", "copies").join(known, "node", "left").select(
-        "node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
-    return signed.select("doc_id", "node").join(found, "node", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    signed, classes = duplicate_classes(docs)
+    return signed.join(classes, "node", "left").select(
+        "doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,6 +275,12 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each near-duplicate class: the one whose id names the class."""
-    classes = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate class, the first by id.
+
+    Of rows equal in id and text one stays, also of those without words.
+    """
+    signed, classes = duplicate_classes(docs)
+    kept = (signed.join(classes, "node", "left").where(F.col("doc") == F.coalesce("first.doc", "doc"))
+            .groupBy(F.col("doc").alias("_doc")).agg(F.count(F.lit(1)).alias("_rows")))
+    rows = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(kept, "_doc")
+    return rows.where("_rows = 1").union(rows.where("_rows > 1").dropDuplicates(["_doc"])).select(docs.columns)

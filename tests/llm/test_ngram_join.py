@@ -61,6 +61,14 @@ def test_repeated_ids_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_class_stays(spark):
+    a, b, c = "a b c d e f", "other words here", "no id at all"
+    rows = [(1, a, "x"), (1, a, "y"), (2, a, "x"), (2, b, "x"), (3, b, "x"), (None, a, "x"), (None, c, "x"), (None, c, "x"), (4, None, "x"), (4, None, "x"), (5, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
+    assert sorted(got, key=repr) == sorted([(1, a), (2, b), (None, c), (4, None), (5, None)], key=repr)
+
+
 def test_pruning_keeps_similar_pairs():
     draw = np.random.default_rng(2)
     lost = 0
