@@ -1,8 +1,8 @@
 """Find credentials in texts, also those hidden under layers of encoding.
 
 Each text starts a worklist of layers.  A layer is scanned for credentials, then unwrapped:
-URL escapes and character escapes are undone over the whole layer, and every base64 run that
-holds text or compressed text becomes a layer of its own.  New layers join the worklist until
+URL escapes and character escapes are undone over the whole layer, and what every base64 run
+holds, packed or not, becomes a layer of its own.  New layers join the worklist until
 none is left; a layer seen before at the same place is not opened again, so data that unpacks
 to itself ends too.  Every layer remembers which part of the original text each of its
 characters came from, so all findings are spans of the original.
@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,12 +34,16 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 URL_ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
 CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+ESCAPE = re.compile(f"{URL_ESCAPES.pattern}|{CHARACTER.pattern}")
 BASE64 = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
-CONTROL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
 URL_SAFE = str.maketrans("-_", "+/")
 
-#: One compressed layer is read up to this many bytes; ``complete`` is false for a text with a longer one.
-MAX_UNPACKED = 64_000_000
+#: Compressed layers are unpacked and scanned in windows of about this many bytes, which share their edges.
+WINDOW, EDGE = 4_000_000, 65_536
+#: An unbroken run of base64 inside a compressed layer is kept whole up to this many bytes;
+#: ``complete`` is false for a text with a longer one.
+LONGEST_RUN = 64_000_000
+RUN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-\r\n"
 MARK = "[secret removed]"
 
 
@@ -106,49 +111,110 @@ def unescaped(layer: Layer, pattern: re.Pattern, undo) -> Layer | None:
     return Layer("".join([*texts, layer.text[at:]]), layer.begin[first], layer.end[last - 1])
 
 
-def decompressed(data: bytes) -> tuple[bytes, bool] | None:
-    """Unpacked data and whether that is all of it; None if ``data`` isn't compressed."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0):
-        unpack = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor()
-    else:
+def decompressor(data: bytes):
+    """What unpacks data that begins as ``data`` does; None if it isn't compressed."""
+    zipped = data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0)
+    if not zipped and data[:3] != b"BZh":
         return None
+    make = (lambda: zlib.decompressobj(47)) if zipped else bz2.BZ2Decompressor
     try:
-        out = unpack.decompress(data, MAX_UNPACKED)
+        make().decompress(data, 1)
     except (zlib.error, OSError):
         return None
-    return out, unpack.eof or len(out) < MAX_UNPACKED
+    return make()
+
+
+def inflated(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """Unpacked data of all members that follow each other; what is damaged or no member ends it."""
+    unpack, rest = None, b""
+    for block in blocks:
+        rest += block
+        while rest or unpack and not getattr(unpack, "needs_input", True):
+            if unpack is None:
+                rest = rest.lstrip(b"\0")  # members may be padded
+                if len(rest) < 3:
+                    break
+                if not (unpack := decompressor(rest)):
+                    return
+            try:
+                out = unpack.decompress(rest, WINDOW)
+            except (zlib.error, OSError):
+                return
+            rest = unpack.unused_data if unpack.eof else getattr(unpack, "unconsumed_tail", b"")
+            if out:
+                yield out
+            if unpack.eof:
+                unpack = None
+            elif not out:
+                break
+    while unpack and not unpack.eof:  # output that the last block left behind
+        try:
+            out = unpack.decompress(b"", WINDOW)
+        except (zlib.error, OSError):
+            return
+        if not out:
+            return
+        yield out
+
+
+def windows(data: bytes) -> Iterator[tuple[bytes, bool]]:
+    """The content of compressed data, however often it was packed, and whether no run was cut.
+
+    Nothing comes from data that isn't compressed, or that unpacks to itself without end.
+    """
+    blocks: Iterator[bytes] = iter([data])
+    for _ in range(100):
+        head = b""
+        while len(head) < 3 and (more := next(blocks, b"")):
+            head += more
+        blocks = chain([head], blocks)
+        if not decompressor(head):
+            break
+        blocks = inflated(blocks)
+    else:
+        return
+    held, kept = b"", 0
+    for block in blocks:
+        held += block
+        if len(held) < 2 * kept + WINDOW:
+            continue
+        open_run = len(held) - len(held.rstrip(RUN_BYTES))
+        yield held, open_run <= LONGEST_RUN
+        kept = min(len(held), EDGE if open_run > LONGEST_RUN else max(EDGE, open_run))
+        held = held[-kept:]
+    yield held, True
+
+
+def as_text(data: bytes) -> tuple[str, np.ndarray, np.ndarray]:
+    """Data as UTF-8, or as Latin-1 if it isn't clean, with the bytes of each character."""
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        places = np.arange(len(data) + 1)
+        return data.decode("latin-1"), places[:-1], places[1:]
+    return text, *byte_places(text)
+
+
+def worth_opening(data: bytes) -> bool:
+    """Whether a layer can hold anything; most runs of letters are no base64 and decode to noise."""
+    text = data.decode("latin-1")
+    return bool(scan(text) or ESCAPE.search(text) or BASE64.search(text))
 
 
 def unpacked(layer: Layer) -> Iterator[tuple[Layer, bool]]:
     """Layers inside the base64 runs of a layer."""
     for m in BASE64.finditer(layer.text):
-        run = m[0].translate(URL_SAFE)
-        run = run[:len(run) - (len(run) % 4 == 1)]
-        data, whole = binascii.a2b_base64(run + "=" * (-len(run) % 4)), True
-        squeezed = 0
-        while inner := decompressed(data):
-            squeezed += 1
-            if inner[0] == data or squeezed > 100:  # it unpacks to itself, or never ends
-                break
-            data, whole = inner[0], whole and inner[1]
-        try:
-            text = data.decode()
-        except UnicodeDecodeError as e:
-            if whole or e.start < len(data) - 4:
-                continue
-            text = data[:e.start].decode()
-        if not text or CONTROL.search(text):
-            continue
-        if squeezed:
-            begin = np.full(len(text), layer.begin[m.start()])
-            end = np.full(len(text), layer.end[m.end() - 1])
-        else:
-            first, last = byte_places(text)
-            begin = layer.begin[m.start() + first * 4 // 3]
-            end = layer.end[m.start() + np.minimum((last * 4 + 2) // 3, len(m[0])) - 1]
-        yield Layer(text, begin, end), whole
+        run, places = m[0], np.arange(m.start(), m.end())
+        run = run[:len(run) - (len(run) % 4 == 1)].translate(URL_SAFE)
+        data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
+        if decompressor(data):
+            for part, whole in windows(data):
+                if worth_opening(part) or not whole:
+                    text = as_text(part)[0]
+                    yield Layer(text, np.full(len(text), layer.begin[m.start()]), np.full(len(text), layer.end[m.end() - 1])), whole
+        elif worth_opening(data):
+            text, first, last = as_text(data)
+            yield Layer(text, layer.begin[places[first * 4 // 3]], layer.end[places[np.minimum((last * 4 + 2) // 3, len(places)) - 1]]), True
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], bool]:
