@@ -35,7 +35,8 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 URL_ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
 CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 ESCAPE = re.compile(f"{URL_ESCAPES.pattern}|{CHARACTER.pattern}")
-BASE64 = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+BASE64 = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{19,}")
+WRAPPED = re.compile(BASE64.pattern + r"(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+")
 URL_SAFE = str.maketrans("-_", "+/")
 
 #: Compressed layers are unpacked and scanned in windows of about this many bytes, which share their edges.
@@ -202,9 +203,15 @@ def worth_opening(data: bytes) -> bool:
 
 
 def unpacked(layer: Layer) -> Iterator[tuple[Layer, bool]]:
-    """Layers inside the base64 runs of a layer."""
-    for m in BASE64.finditer(layer.text):
-        run, places = m[0], np.arange(m.start(), m.end())
+    """Layers inside the base64 runs of a layer, each line by itself and wrapped lines together."""
+    for m in chain(BASE64.finditer(layer.text), WRAPPED.finditer(layer.text)):
+        run = m[0]
+        if "\n" in run:
+            codes = np.frombuffer(run.encode("utf-32-le"), dtype="<u4")
+            places = m.start() + np.flatnonzero(codes > 32)
+            run = "".join(run.split())
+        else:
+            places = np.arange(m.start(), m.end())
         run = run[:len(run) - (len(run) % 4 == 1)].translate(URL_SAFE)
         data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
         if decompressor(data):
