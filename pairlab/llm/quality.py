@@ -85,12 +85,21 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def pooled(docs: DataFrame) -> DataFrame:
-    """Add ``_group``: language and source, or a wider pool where those have too few documents."""
+    """Add ``_group`` and ``_pools``.
+
+    ``_group`` is the narrowest of language and source, language, and the whole table that has
+    enough documents; the table is taken whatever its size.  ``_pools`` lists all groups with an
+    estimate that the document belongs to, also those that only judge others.
+    """
     source = docs.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n"))
-    lang = source.groupBy("_lang").agg(F.sum("_n").alias("_m"))
-    wide = F.when(F.col("_m") < LEAST_GROUP, F.array()).otherwise(F.array("_lang"))
-    group = F.when(F.col("_n") < LEAST_GROUP, wide).otherwise(F.array("_lang", "_source"))
-    groups = source.join(lang, "_lang").select("_lang", "_source", F.to_json(group).alias("_group"))
+    lang = source.groupBy("_lang").agg(F.sum("_n").alias("_m"), F.min("_n").alias("_least"))
+    table = lang.agg(F.min("_m").alias("_least_m"))
+    own, wide, whole = (F.to_json(F.array(*x)) for x in (("_lang", "_source"), ("_lang",), ()))
+    large, large_lang = F.col("_n") >= LEAST_GROUP, F.col("_m") >= LEAST_GROUP
+    pools = F.array_compact(F.array(F.when(large, own), F.when(large_lang & (F.col("_least") < LEAST_GROUP), wide),
+                                    F.when(F.col("_least_m") < LEAST_GROUP, whole)))
+    groups = source.join(lang, "_lang").crossJoin(F.broadcast(table)).select(
+        "_lang", "_source", F.when(large, own).when(large_lang, wide).otherwise(whole).alias("_group"), pools.alias("_pools"))
     return docs.join(groups, ["_lang", "_source"])
 
 
@@ -101,8 +110,7 @@ def estimate(core: DataFrame) -> DataFrame:
     inverse of L, and ``spread`` is the logarithm of the determinant.
     """
     names, p = list(FEATURES), len(FEATURES)
-    moments = [F.count(F.lit(1)).alias("core_size")]
-    moments += [F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)]
+    moments = [F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)]
     moments += [F.covar_pop(names[i], names[j]).alias(f"s_{i}_{j}") for i in range(p) for j in range(i + 1)]
     out = core.groupBy("_group", "_start").agg(*moments)
     for i, (_, floor) in enumerate(FEATURES.values()):
@@ -118,7 +126,7 @@ def estimate(core: DataFrame) -> DataFrame:
         for i in range(j + 1, p):
             out = out.withColumn(f"w_{i}_{j}", -dot((f"l_{i}_{k}", f"w_{k}_{j}") for k in range(j, i)) / F.col(f"l_{i}_{i}"))
     spread = reduce(add, (F.log(f"l_{j}_{j}") for j in range(p)))
-    return out.select("_group", "_start", spread.alias("spread"), "core_size", *(f"m_{i}" for i in range(p)),
+    return out.select("_group", "_start", spread.alias("spread"), *(f"m_{i}" for i in range(p)),
                       *(f"w_{i}_{j}" for i in range(p) for j in range(i + 1)))
 
 
@@ -163,16 +171,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, the statistics of the text, ``base_failed`` (a plain limit is broken),
     ``kept`` and ``distance``, the squared distance from the group's estimate, null if
     ``base_failed``.  A null text has no words and fails.  Rows without a language or source
-    form groups of their own; groups under 200 documents share the estimate of their language,
-    or of all such languages, and if even those are fewer, none of them is an outlier.
+    form groups of their own; groups under 200 documents are judged by the estimate of all
+    documents of their language, or of the whole table if even those are fewer.
     """
     known = docs.select("doc_id", "text", F.coalesce(F.col("lang"), F.lit("")).alias("_lang"), F.coalesce(F.col("source"), F.lit("")).alias("_source"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(text_statistics(known, ["doc_id", "_lang", "_source"]).withColumn("base_failed", failed), "quality-statistics")
     statistics = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     passed = stored(pooled(measured.where(~F.col("base_failed")).withColumns({x: make() for x, (make, _) in FEATURES.items()})), "quality-vectors")
-    distance = F.when(F.col("core_size") >= CORE * LEAST_GROUP, square_distance() / CORE_FACTOR).otherwise(0.0)
-    judged = passed.join(robust_estimates(passed), "_group").select(*statistics, distance.alias("distance"))
+    members = passed.select(*FEATURES, F.explode("_pools").alias("_group"))
+    judged = passed.join(robust_estimates(members), "_group").select(*statistics, (square_distance() / CORE_FACTOR).alias("distance"))
     rejected = measured.where("base_failed").select(*statistics, F.lit(None).cast("double").alias("distance"))
     return judged.unionByName(rejected).select(*statistics, F.coalesce(F.col("distance") <= FARTHEST, F.lit(False)).alias("kept"), "distance")
 

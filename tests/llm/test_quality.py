@@ -46,7 +46,18 @@ def test_junk_is_an_outlier_and_clean_texts_stay(spark):
     rows += [rows[1]] * 3
     got = judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
-    assert {r.doc_id for r in got if r.kept} == {k for k, *_ in rows if k % 10 or k == 5000}
+    assert {r.doc_id for r in got if r.kept} == {k for k, *_ in rows if k % 10}
+
+
+def test_small_groups_are_judged_by_wider_ones(spark):
+    draw = random.Random(6)
+    rows = [(k, made_up(draw, draw.randint(60, 200)), "xx", "large", None) for k in range(300)]
+    rows += [(1000 + k, made_up(draw, 100, junk=k % 3 == 0), "xx", "small", None) for k in range(30)]
+    rows += [(2000 + k, made_up(draw, 100, junk=k % 10 == 0), "yy", "small", None) for k in range(30)]
+    wanted = {k for k, *_ in rows if k < 1000 or k % 1000 % (3 if k < 2000 else 10)}
+    assert {r.doc_id for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()} == wanted
+    few = [r for r in rows if r[0] >= 2000]
+    assert {r.doc_id for r in judge_documents(spark.createDataFrame(few, SCHEMA)).where("kept").collect()} == {k for k in wanted if k >= 2000}
 
 
 def test_distances_match_a_plain_estimate(spark):
