@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pytest
 
 from pairlab.functions import network as N
+from pairlab.functions import pixels
 from pairlab.operators import training
 
 
@@ -56,44 +56,67 @@ def _samples(spark, n, seed):
     return spark.createDataFrame(rows, "pair_id bigint, left binary, right binary, label int")
 
 
-def test_one_shard_is_sequential_adam(spark):
+def test_one_worker_is_sequential_adam(spark, tmp_path):
     cfg = N.TrainConfig(epochs=2, dropout=0.0)
     train = _samples(spark, 40, 1)
-    params, history = training.train_pair_model(train, None, cfg, init=N.init_params("regularized", 7))
-    # The same schedule run locally, shard order and batch order as the task uses.
-    p = N.init_params("regularized", 7)
-    st = training.fresh_state(p, "regularized")
+    params, history = training.train_pair_model(train, None, cfg, str(tmp_path), init=N.init_params("regularized", 7), workers=1)
+    # The same schedule run locally, in the order that the task uses.
+    st = training.fresh_state(N.init_params("regularized", 7), "regularized")
     pdf = train.toPandas().sort_values("pair_id")
-    t = 0
+    left, right = (pixels.model_input(pixels.stack_std(list(pdf[side]))).astype(np.float64) for side in ("left", "right"))
+    losses = []
     for epoch in (1, 2):
         rng = np.random.default_rng([cfg.seed, epoch, 0])
         order = rng.permutation(len(pdf))
-        xl, xr, y = training._unpack(pdf.iloc[order])
-        for b in range(0, len(y), cfg.batch_size):
-            sl = slice(b, b + cfg.batch_size)
-            _, grads, stats = N.loss_and_grads(st.params, xl[sl], xr[sl], y[sl], cfg, rng)
-            t += 1
-            N.adam_step(st.params, grads, st.m, st.v, t, cfg)
+        for b in range(0, len(order), cfg.batch_size):
+            at = order[b:b + cfg.batch_size]
+            loss, grads, stats = N.loss_and_grads(st.params, left[at], right[at], pdf["label"].to_numpy()[at], cfg, rng)
+            losses.append(loss)
+            N.adam_step(st.params, grads, st.m, st.v, len(losses), cfg)
             N.update_running_stats(st.params, stats)
     for k in st.params:
         assert np.allclose(params[k], st.params[k], atol=1e-10), k
-    assert all(math.isfinite(v) for *_, v in history)
+    logged = [(r.epoch, r.step, r.value) for r in history.where("metric = 'Loss'").orderBy("step").collect()]
+    assert [x[:2] for x in logged] == [(1, 1), (1, 2), (2, 3), (2, 4)] and np.allclose([x[2] for x in logged], losses)
+    assert history.where("metric = 'Throughput' and value > 0").count() == 4
 
 
-def test_continued_training_starts_adam_anew(spark):
+def test_workers_share_each_batch(spark, tmp_path):
+    # All pairs fit in one batch, so any number of workers must take the same steps.
+    cfg = N.TrainConfig.plain(epochs=3)
+    train, val = _samples(spark, 30, 2), _samples(spark, 11, 3)
+    alone, _ = training.train_pair_model(train, val, cfg, str(tmp_path / "one"), workers=1)
+    shared, history = training.train_pair_model(train, val, cfg, str(tmp_path / "four"), workers=4)
+    assert all(np.allclose(alone[k], shared[k], atol=1e-9) for k in alone)
+    assert history.where("metric = 'Top1Accuracy'").count() == 3
+
+
+@pytest.mark.parametrize("sizes", [[7], [5, 5, 5], [0, 9, 4], [1, 30, 2, 8]])
+def test_rows_of_all_workers_take_every_place_once(sizes):
+    places = [training.places_in_all(sizes, w) for w in range(len(sizes))]
+    assert sorted(np.concatenate(places).tolist()) == list(range(sum(sizes)))
+    assert all((np.diff(p) > 0).all() for p in places)
+
+
+def test_interrupted_run_goes_on_from_its_last_epoch(spark, tmp_path):
+    cfg, train = N.TrainConfig(epochs=4), _samples(spark, 40, 4)
+    whole, history = training.train_pair_model(train, train, cfg, str(tmp_path / "whole"), workers=2)
+    # What a stage that was lost in its third epoch leaves behind.
+    (tmp_path / "again" / "epochs").mkdir(parents=True)
+    for epoch in (1, 2):
+        (tmp_path / "again" / "epochs" / f"epoch-{epoch}.npz").write_bytes((tmp_path / "whole" / "epochs" / f"epoch-{epoch}.npz").read_bytes())
+    again, later = training.train_pair_model(train, train, cfg, str(tmp_path / "again"), workers=2)
+    assert all(np.array_equal(whole[k], again[k]) for k in whole)
+    assert (later.where("metric != 'Throughput'").exceptAll(history).count(), later.count()) == (0, history.count())
+
+
+def test_continued_training_starts_adam_anew(spark, tmp_path):
     cfg = N.TrainConfig(epochs=1, dropout=0.0)
     train, init = _samples(spark, 20, 1), N.init_params("regularized", 7)
-    params, history = training.train_pair_model(train, train, cfg, init=init, start_epoch=64)
+    params, history = training.train_pair_model(train, train, cfg, str(tmp_path), init=init, start_epoch=64)
     # Adam's first step moves no weight by more than the learning rate.
     assert max(np.abs(params[k] - init[k]).max() for k in N.trainable("regularized")) <= cfg.learning_rate * 1.0001
-    assert [(split, epoch, step) for _, split, epoch, step, *_ in history] == [("validation", 65, 65)]
-
-
-def test_several_shards_average(spark):
-    cfg = N.TrainConfig(epochs=1, dropout=0.0)
-    params, _ = training.train_pair_model(_samples(spark, 60, 2), _samples(spark, 10, 3), cfg, rows_per_shard=20)
-    assert set(params) == set(N.REGULARIZED_LAYERS)
-    assert all(np.isfinite(a).all() and a.shape == N.REGULARIZED_LAYERS[k] for k, a in params.items())
+    assert {(r.split, r.epoch, r.step) for r in history.collect()} == {("train", 65, 65), ("validation", 65, 65)}
 
 
 def _embed_by_definition(p, x, preset):
