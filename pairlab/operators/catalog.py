@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import names
 from ..session import shared_root
 from .indexing import dense_index
+from .joins import broadcast_if_small
 
 VERSION_FIELDS = ("landed_at", "modification_time", "content")
 
@@ -25,13 +26,15 @@ def version_key() -> F.Column:
 def current_files(files: DataFrame) -> DataFrame:
     """One row per path from its greatest ``(landed_at, modification_time, content)``, content included.
 
-    For jobs that open the current file; the aggregation is partial per input partition, so
-    each path's bytes cross the network once.  Listings use :func:`current_listing` instead.
+    For jobs that open the current file; listings use :func:`current_listing` instead.  A scan
+    of the paths alone finds those with several rows.  Only their bytes are shuffled; the bytes of
+    a path with one row, the usual case, stay in the task that reads them.
     """
-    out = files.groupBy("path").agg(F.max(version_key()).alias("v"))
-    return out.select(F.col("path"), F.col("v.modification_time").alias("modification_time"),
-                      F.col("v.landed_at").alias("landed_at"), F.col("v.length").alias("length"),
-                      F.col("v.content").alias("content"))
+    columns = ["path", "modification_time", "landed_at", "length", "content"]
+    repeated = broadcast_if_small(files.groupBy("path").count().where("count > 1").select("path"))
+    newest = files.join(repeated, "path", "left_semi").groupBy("path").agg(F.max(version_key()).alias("v"))
+    return (files.join(repeated, "path", "left_anti").select(columns)
+            .unionByName(newest.select("path", *(F.col(f"v.{c}").alias(c) for c in columns[1:]))))
 
 
 def current_listing(files: DataFrame, with_versions: bool = False) -> DataFrame:

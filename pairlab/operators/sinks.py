@@ -1,15 +1,13 @@
-"""Sinks that write image files from tasks, safely under retries.
+"""Sinks that write image files from tasks, safely under retries, to any store.
 
-Each file is written to a hidden partial name beside its destination and renamed into
-place, so a retried or speculative task overwrites the same two names and readers never
-see a half-written image.  The destination depends only on the row, so reruns are
-idempotent.  The root must be a folder every executor can reach.
+Each attempt writes a file under a name of its own and then moves it to its destination, so
+repeated and speculative tasks don't meet, and readers never see a half-written image.  The
+destination depends only on the row, so reruns are idempotent.  The root is a folder, given as
+a path or URI, that every executor can reach.
 """
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions import png
 from ..session import ship_package
-
-
-def _write_atomic(dest: str, payload: bytes) -> None:
-    folder, name = os.path.split(dest)
-    os.makedirs(folder, exist_ok=True)
-    partial = os.path.join(folder, f".{name}.partial")
-    with open(partial, "wb") as fh:
-        fh.write(payload)
-    os.replace(partial, dest)
+from ..sources.stores import file_store, write_file
 
 
 def write_png_files(df: DataFrame, root: str, target_col: str = "target") -> DataFrame:
@@ -38,11 +28,12 @@ def write_png_files(df: DataFrame, root: str, target_col: str = "target") -> Dat
     cols = df.columns
 
     def write(batches):
+        store, folder = file_store(root)
         for pdf in batches:
             sizes = []
             for target, h, w, c, data in zip(pdf[target_col], pdf["height"], pdf["width"], pdf["channels"], pdf["data"]):
                 payload = png.encode(int(h), int(w), int(c), data)
-                _write_atomic(os.path.join(root, target), payload)
+                write_file(store, f"{folder}/{target}", payload)
                 sizes.append(len(payload))
             out = pdf[cols].copy()
             out["bytes"] = pd.Series(sizes, dtype="int64")
@@ -51,11 +42,6 @@ def write_png_files(df: DataFrame, root: str, target_col: str = "target") -> Dat
     return df.mapInPandas(write, schema)
 
 
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI; other paths are returned unchanged."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def image_files_under(spark, root: str) -> DataFrame:
     """Spark's own ``image`` source over a written folder (recursive), for read-back checks."""
     return (spark.read.format("image").option("recursiveFileLookup", "true").load(root)

@@ -104,13 +104,14 @@ def file_raw_images_by_class(spark: SparkSession, tables_dir: str, out_dir: str
     """File every usable current image under its class: a table partitioned by ``class_key``.
 
     The filed table keeps the decoded pixels losslessly at ``<out>/by_class``; it is read back
-    with an explicit schema so keys such as ``088`` stay text.
+    with an explicit schema so keys such as ``088`` stay text.  Small classes share tasks, and
+    adaptive execution splits a large one over several.
     """
     out = out_dir or fresh_dir(spark, "file-raw-images-by-class")
     man = class_manifest(spark, tables_dir, with_pixels=True)
     filed = os.path.join(out, "by_class")
     (man.select("path", "target", "height", "width", "channels", "mode", "data", "class_key")
-     .repartition("class_key").write.partitionBy("class_key").parquet(filed))
+     .hint("rebalance", "class_key").write.partitionBy("class_key").parquet(filed))
     schema = "path string, target string, height int, width int, channels int, mode string, data binary, class_key string"
     back = spark.read.schema(schema).parquet(filed)
     return ri.with_class_counts(back.select("path", "class_key", "target")).select(
