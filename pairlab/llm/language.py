@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import read_table
+from .storage import give_back_memory, read_table, tidy
 
 DIMENSIONS = 1024
 SEED = 20240607
@@ -27,8 +27,8 @@ UNKNOWN = "und"
 
 #: Letters share this many vectors, by code point; 0 stands for anything that is no letter.
 SYMBOLS = 252
-#: Characters of text whose n-grams are counted together.
-COUNTED_TOGETHER = 250_000
+#: Characters and texts whose trigrams are counted together, and trigrams that have their vectors at the same time.
+COUNTED_TOGETHER, TEXTS_TOGETHER, BOUND_TOGETHER = 250_000, 1000, 4096
 #: A text is like its nearest language from this share of the score on that all but one in a
 #: thousand recognised texts of the language reach.  Most clean texts score over 0.8, junk under 0.1.
 LEAST_SHARE, LOW_QUANTILE = 0.5, 0.001
@@ -63,17 +63,21 @@ def bundle(grams: list[np.ndarray], owner: list[int], owners: int) -> np.ndarray
     which = np.repeat(owner, [len(g) for g in grams])
     distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
     counts = np.bincount(which * len(distinct) + place, minlength=owners * len(distinct))
+    counts, total = counts.reshape(owners, -1).astype(np.float32), np.zeros((owners, DIMENSIONS), dtype=np.float32)
     first, second, third = letter_vectors()
-    bound = first[distinct // SYMBOLS**2] * second[distinct // SYMBOLS % SYMBOLS] * third[distinct % SYMBOLS]
-    return counts.reshape(owners, -1).astype(np.float32) @ bound.astype(np.float32)
+    for k in range(0, len(distinct), BOUND_TOGETHER):
+        some = distinct[k:k + BOUND_TOGETHER]
+        bound = first[some // SYMBOLS**2] * second[some // SYMBOLS % SYMBOLS] * third[some % SYMBOLS]
+        total += counts[:, k:k + BOUND_TOGETHER] @ bound.astype(np.float32)
+    return total
 
 
 def in_portions(texts: list[str]) -> Iterator[slice]:
-    """Slices of ``texts`` with about ``COUNTED_TOGETHER`` characters each."""
+    """Slices of ``texts`` with about ``COUNTED_TOGETHER`` characters each, or as many texts as are counted together."""
     start = chars = 0
     for k, text in enumerate(texts):
         chars += len(text)
-        if chars >= COUNTED_TOGETHER:
+        if chars >= COUNTED_TOGETHER or k + 1 - start == TEXTS_TOGETHER:
             yield slice(start, k + 1)
             start, chars = k + 1, 0
     if start < len(texts):
@@ -135,7 +139,7 @@ def learn_profiles(docs: DataFrame) -> Profiles:
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sums = (labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-            .mapInArrow(add_up, "lang string, dimension int, value double")
+            .mapInArrow(tidy(add_up), "lang string, dimension int, value double")
             .groupBy("lang", "dimension").agg(F.sum("value").alias("value")).collect())
     languages = sorted({r.lang for r in sums})
     prototypes = np.zeros((len(languages), DIMENSIONS))
@@ -156,6 +160,7 @@ def language_of(text: str | Column, profiles: Profiles) -> Column:
         for texts in batches:
             names, scores = profiles.nearest([t or "" for t in texts])
             yield pd.DataFrame({"lang_pred": names, "score": scores})
+        give_back_memory()
 
     return identify(F.col(text) if isinstance(text, str) else text)
 

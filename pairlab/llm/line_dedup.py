@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components, edge_batch, in_part_pairs, local_forest, whole_groups
-from .storage import read_table, stored
+from .storage import read_table, stored, tidy
 
 EDITS = 2
 #: Shorter lines are only compared exactly: two edits would change what they say.
@@ -152,7 +152,7 @@ def list_lines(docs: DataFrame) -> DataFrame:
             if lines:
                 yield listed(rows, lines)
 
-    return docs.mapInArrow(read, "doc_id long, doc long, line int, node long, letters binary")
+    return docs.mapInArrow(tidy(read), "doc_id long, doc long, line int, node long, letters binary")
 
 
 def shared_keys(docs: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def shared_keys(docs: DataFrame) -> DataFrame:
             met = same[1:] | same[:-1]
             yield pa.RecordBatch.from_arrays([pa.array(key[met]), pa.array(node[met])], names=["key", "node"])
 
-    return docs.mapInArrow(emit, "key long, node long").repartition("key").sortWithinPartitions("key").mapInArrow(meet, "key long, node long")
+    return docs.mapInArrow(tidy(emit), "key long, node long").repartition("key").sortWithinPartitions("key").mapInArrow(tidy(meet), "key long, node long")
 
 
 def likely_partners(shared: DataFrame, letters: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def likely_partners(shared: DataFrame, letters: DataFrame) -> DataFrame:
                 found.append(np.stack([node[some], node[some + lag]]))
             yield edge_batch(local_forest(*np.concatenate(found, axis=1).tolist()))
 
-    return in_part_pairs(rows, "key", F.ceil(F.col("n") / BUCKET_LINES)).mapInArrow(compare, "a long, b long")
+    return in_part_pairs(rows, "key", F.ceil(F.col("n") / BUCKET_LINES)).mapInArrow(tidy(compare), "a long, b long")
 
 
 def verified_partners(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -251,7 +251,7 @@ def verified_partners(docs: DataFrame, groups: DataFrame) -> DataFrame:
                             edges.append((int(node[a]), int(node[b])))
             yield edge_batch(edges)
 
-    return in_part_pairs(lines.join(sizes, "component"), "component", F.ceil(F.col("n") / GROUP_LINES)).mapInArrow(verify, "a long, b long")
+    return in_part_pairs(lines.join(sizes, "component"), "component", F.ceil(F.col("n") / GROUP_LINES)).mapInArrow(tidy(verify), "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components, edge_batch, in_part_pairs, local_forest, whole_groups
-from .storage import read_table, stored
+from .storage import read_table, stored, tidy
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -123,7 +123,7 @@ def sign_texts(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())],
                                              names=["doc_id", "doc", "node", "size", "signature"])
 
-    return rows.mapInArrow(sign, "doc_id long, doc long, node long, size long, signature binary")
+    return rows.mapInArrow(tidy(sign), "doc_id long, doc long, node long, size long, signature binary")
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -158,7 +158,7 @@ def likely_links(nodes: DataFrame) -> DataFrame:
                 yield edge_batch(local_forest(node[a].tolist(), node[b].tolist()))
 
     parts = F.ceil(F.col("n") / BUCKET_NODES)
-    return in_part_pairs(rows, "bucket", parts).mapInArrow(compare, "a long, b long")
+    return in_part_pairs(rows, "bucket", parts).mapInArrow(tidy(compare), "a long, b long")
 
 
 def linked(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -232,7 +232,7 @@ def verified_links(rows: DataFrame, groups: DataFrame) -> DataFrame:
             a, b, links = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, b, links)], names=["a", "b", "links"])
 
-    return in_part_pairs(rows, "component", parts).mapInArrow(verify, "a long, b long, links long")
+    return in_part_pairs(rows, "component", parts).mapInArrow(tidy(verify), "a long, b long, links long")
 
 
 def duplicate_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .storage import read_table, stored
+from .storage import read_table, stored, tidy
 from .tokens import vocabulary_path, worker_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -204,7 +204,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
                 [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(cut), PIECES)
 
 
 def number_within_length(pieces: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
                 [*batch.columns[:5], pa.array(p["sequence"][row] + sequence), pa.array(p["offset"][row] + place_in * length)],
                 names=[*batch.schema.names[:5], "sequence_id", "offset"])
 
-    return number_within_length(pieces).mapInArrow(place, PIECES + ", sequence_id long, offset long")
+    return number_within_length(pieces).mapInArrow(tidy(place), PIECES + ", sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

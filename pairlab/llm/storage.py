@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir, join_path, ship_package
+from ..sources.stores import file_store
+
+__all__ = ["file_store", "give_back_memory", "read_table", "stored", "tidy"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,10 +30,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def file_store(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and plain path of a folder or file given as a path or a URI."""
-    if "://" in uri or uri.startswith("file:"):
-        if uri.startswith("file:/") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), uri
+def give_back_memory() -> None:
+    """Hand memory that Arrow and the C library keep for later back to the system (glibc only)."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` for ``mapInArrow``, after which the worker gives memory back.
+
+    Workers serve one stage after another, and an executor may keep several for each core.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        give_back_memory()
+
+    return run

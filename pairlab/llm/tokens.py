@@ -21,7 +21,7 @@ VOCABULARY = "word_bpe_49k.json"
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 #: Characters encoded together, parts kept in memory at most, and the longest part kept.
-BATCH_CHARS, KEEP_PARTS, KEEP_CHARS = 4_000_000, 1_200_000, 64
+BATCH_CHARS, KEEP_PARTS, KEEP_CHARS = 4_000_000, 500_000, 64
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -85,10 +85,10 @@ class TextEncoder:
         yield from self._encode_parts(some)
 
     def _encode_parts(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self.parts) > KEEP_PARTS:
-            self.parts.clear()
-        parts = self.parts
-        new = set().union(*texts).difference(parts)
+        parts, used = self.parts, set().union(*texts)
+        if len(parts) > KEEP_PARTS:  # words of these texts are the likeliest to come again
+            self.parts = parts = {part: parts[part] for part in used if part in parts}
+        new = used.difference(parts)
         self._learn(new)
         for text in texts:
             yield b"".join(map(parts.__getitem__, text))
