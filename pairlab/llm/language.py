@@ -157,6 +157,7 @@ def language_of(text: str | Column, profiles: Profiles) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        give_back_memory(kept=True)
         for texts in batches:
             names, scores = profiles.nearest([t or "" for t in texts])
             yield pd.DataFrame({"lang_pred": names, "score": scores})

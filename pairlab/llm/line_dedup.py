@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components, edge_batch, in_part_pairs, local_forest, whole_groups
-from .storage import read_table, stored, tidy
+from .storage import KEPT, read_table, stored, tidy
 
 EDITS = 2
 #: Shorter lines are only compared exactly: two edits would change what they say.
@@ -43,6 +43,9 @@ def powers() -> tuple[np.ndarray, np.ndarray]:
     return tuple(out)
 
 
+KEPT.append(powers.cache_clear)
+
+
 def edit_distance(a: str, b: str, most: int = EDITS) -> int:
     """Edits that turn ``a`` into ``b``, or ``most`` + 1 if there are more.
 
@@ -193,7 +196,7 @@ def shared_keys(docs: DataFrame) -> DataFrame:
             met = same[1:] | same[:-1]
             yield pa.RecordBatch.from_arrays([pa.array(key[met]), pa.array(node[met])], names=["key", "node"])
 
-    return docs.mapInArrow(tidy(emit), "key long, node long").repartition("key").sortWithinPartitions("key").mapInArrow(tidy(meet), "key long, node long")
+    return docs.mapInArrow(tidy(emit, keeps=True), "key long, node long").repartition("key").sortWithinPartitions("key").mapInArrow(tidy(meet), "key long, node long")
 
 
 def likely_partners(shared: DataFrame, letters: DataFrame) -> DataFrame:

@@ -204,7 +204,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
                 [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(cut), PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(cut, keeps=True), PIECES)
 
 
 def number_within_length(pieces: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import fresh_dir, join_path, ship_package
 from ..sources.stores import file_store
 
-__all__ = ["file_store", "give_back_memory", "read_table", "stored", "tidy"]
+__all__ = ["KEPT", "file_store", "give_back_memory", "read_table", "stored", "tidy"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,20 +30,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def give_back_memory() -> None:
-    """Hand memory that Arrow and the C library keep for later back to the system (glibc only)."""
+#: What makes a worker forget the tables and vocabularies that it keeps from one task to the next.
+KEPT: list[Callable[[], None]] = []
+
+
+def give_back_memory(kept: bool = False) -> None:
+    """Hand memory that Arrow and the C library keep for later back to the system (glibc only).
+
+    With ``kept``, what the worker keeps for its next task goes first.
+    """
+    for forget in KEPT if kept else ():
+        forget()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
 
 
-def tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+def tidy(work: Callable[[Iterator], Iterator], keeps: bool = False) -> Callable[[Iterator], Iterator]:
     """``work`` for ``mapInArrow``, after which the worker gives memory back.
 
-    Workers serve one stage after another, and an executor may keep several for each core.
+    Workers serve one stage after another, and an executor may have several for each core.  So
+    work that doesn't use what earlier stages kept in the worker (``keeps``) first frees it.
     """
 
     def run(batches: Iterator) -> Iterator:
+        if not keeps:
+            give_back_memory(kept=True)
         yield from work(batches)
         give_back_memory()
 

@@ -14,6 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from .storage import KEPT
+
 VOCABULARY = "word_bpe_49k.json"
 
 #: A run of Latin letters with at most one full stop or comma: one word, then one mark.  Lower
@@ -101,3 +103,6 @@ class TextEncoder:
 def worker_encoder(path: str) -> TextEncoder:
     """One encoder for all tasks of a worker, so that later tasks find the parts it knows."""
     return TextEncoder(path)
+
+
+KEPT.append(worker_encoder.cache_clear)
