@@ -32,6 +32,11 @@ def folder_from_end(path: Column | str, index: int) -> Column:
     return F.try_element_at(F.split(_col(path), "/"), F.lit(-index))
 
 
+def path_end(path: Column | str, parts: int) -> Column:
+    """The last ``parts`` parts of a path, joined by ``/``."""
+    return F.substring_index(_col(path), "/", -parts)
+
+
 def collection(path: Column | str) -> Column:
     """Second folder of a raw path: ``raw/<collection>/<file>``."""
     return folder(path, 2)

@@ -11,18 +11,18 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import network, pixels
+from ..functions import names, network, pixels
 from ..operators import history as hist
 from ..operators.checkpoints import collect_models
-from ..operators.raw_images import reject_reason
+from ..operators.raw_images import decode_content, reject_reason
 from ..operators.sinks import write_png_files
-from ..session import ship_package
+from ..session import join_path, ship_package
 from ..sources.tables import IMAGE_FILES, RUN_METRICS
-from .tables import batch_path, completed_batches, read_batches, write_once
+from .tables import batch_path, completed_batches, list_folder, read_batches, write_once
 from .tracker import track_paths
 
 DEFAULT_MAX_FILES = 32
@@ -64,9 +64,10 @@ def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_group_by_class(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = DEFAULT_MAX_FILES,
-                          on_error: str = "drop") -> DataFrame:
+                          on_error: str = "drop", show: int = 0) -> DataFrame:
     """Key landed files by class and file a lossless PNG copy under ``<out>/files/by_class/<key>/``.
 
+    With ``show``, each micro-batch prints that many of its classes with their files as it ends.
     Per batch: new current versions that are usable are written to their targets, every
     change is appended to ``<out>/changes`` and unusable landings to ``<out>/rejects``.
     """
@@ -87,6 +88,8 @@ def stream_group_by_class(spark: SparkSession, landing_dir: str, out_dir: str, m
             reason = reject_reason()
             write_once(df.select("path", reason.alias("reason"), "length").where(F.col("reason").isNotNull()),
                        batch_path(rejects_root, batch_id))
+            if show:
+                usable.groupBy("class_key").agg(F.sort_array(F.collect_list("target")).alias("targets")).orderBy("class_key").show(show, truncate=80)
         finally:
             df.unpersist()
 
@@ -95,19 +98,67 @@ def stream_group_by_class(spark: SparkSession, landing_dir: str, out_dir: str, m
     return current_manifest(spark, out_dir)
 
 
-def stream_preview(spark: SparkSession, out_dir: str, groups: int = 10) -> DataFrame:
-    """The first ``groups`` class groups each micro-batch of ``stream_group_by_class`` wrote.
+def stream_preview(spark: SparkSession, out_dir: str, groups: int | None = 10, feed: DataFrame | None = None) -> DataFrame:
+    """The files that each micro-batch of ``stream_group_by_class`` put under each class.
 
-    ``batch, class_key, targets``; read from the change log, so every written file is there
-    and the preview only limits what is shown.
+    Returns ``batch``, ``class_key`` and ``targets`` for the first ``groups`` classes of a batch, or
+    for all.  If ``feed`` tells which chunk of the feed each ``path`` came in, its other columns
+    stand in place of ``batch``.
     """
-    from pyspark.sql import Window
+    filed = read_batches(spark, join_path(out_dir, "changes"), CHANGE_ROWS + ", batch long").where("class_key is not null")
+    chunk = ["batch"]
+    if feed is not None:
+        filed, chunk = filed.join(feed, "path"), [c for c in feed.columns if c != "path"]
+    found = filed.groupBy(*chunk, "class_key").agg(F.sort_array(F.collect_list("target")).alias("targets"))
+    if groups is None:
+        return found
+    place = Window.partitionBy(*chunk).orderBy("class_key")
+    return found.withColumn("n", F.row_number().over(place)).where(F.col("n") <= groups).drop("n")
 
-    ch = read_batches(spark, os.path.join(out_dir, "changes"), CHANGE_ROWS + ", batch long")
-    g = ch.where(F.col("class_key").isNotNull()).groupBy("batch", "class_key").agg(
-        F.sort_array(F.collect_list("target")).alias("targets"))
-    w = Window.partitionBy("batch").orderBy("class_key")
-    return g.withColumn("n", F.row_number().over(w)).where(F.col("n") <= groups).drop("n")
+
+# --------------------------------------------------------------------------- image folders
+IMAGE_FILE = "path string, modificationTime timestamp, length long, content binary"
+FILED_ROWS = "path string, split string, class_key string, target string, reason string"
+
+
+def stream_class_folders(spark: SparkSession, folder: str, out_dir: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+    """File PNG files as they appear in ``<folder>/<collection>/`` under ``<out>/<split>_img/<class>/``.
+
+    Returns ``path`` (from the collection on), ``split``, ``class_key``, ``target`` and ``data``, the pixels
+    read back from the target.  Files without a class, in unknown collections or that don't decode
+    are listed in ``<out>/filed`` with a ``reason``; of files that share a target none is returned.
+    """
+    ship_package(spark)
+    log = join_path(out_dir, "filed")
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        rel = names.path_end("path", 2)
+        rows = df.select(rel.alias("path"), names.raw_split(names.folder_from_end("path", 2)).alias("split"),
+                         names.class_key(names.file_name("path")).alias("class_key"), names.flat_name(rel).alias("flat"), "content")
+        rows = decode_content(rows, "drop").withColumn(
+            "reason", F.when(F.col("status") != "ok", F.col("status")).when(F.col("class_key").isNull(), "no_class")
+            .when(F.col("split").isNull(), "unknown_collection"))
+        rows = rows.withColumn("target", F.when(F.col("reason").isNull(), F.concat(
+            F.col("split"), F.lit("_img/"), F.col("class_key"), F.lit("/"), F.col("flat")))).persist()
+        try:
+            filed = write_png_files(rows.where("reason is null").select("path", "split", "class_key", "target", "reason",
+                                                                        "height", "width", "channels", "data"), out_dir)
+            columns = ["path", "split", "class_key", "target", "reason"]
+            write_once(filed.select(columns).unionByName(rows.where("reason is not null").select(columns)), batch_path(log, batch_id))
+        finally:
+            rows.unpersist()
+
+    files = (spark.readStream.format("binaryFile").schema(IMAGE_FILE).option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", max_files).load(folder))
+    _run(files.writeStream.foreachBatch(per_batch), out_dir)
+    filed = read_batches(spark, log, FILED_ROWS).where("reason is null").distinct()
+    single = filed.groupBy("target").count().where("count = 1").select("target")
+    roots = [join_path(out_dir, name) for name in list_folder(spark, out_dir) if name.endswith("_img")]
+    if not roots:
+        return filed.drop("reason").withColumn("data", F.lit(None).cast("binary"))
+    written = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
+    pictures = decode_content(written.select(names.path_end("path", 3).alias("target"), "content"), "fail").select("target", "data")
+    return filed.join(single, "target").join(pictures, "target").select("path", "split", "class_key", "target", "data")
 
 
 # --------------------------------------------------------------------------- class counts

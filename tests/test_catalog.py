@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pairlab.operators.catalog import current_listing, duplicate_file_content, list_raw_files
+from pairlab.operators.catalog import current_files, current_listing, duplicate_file_content, list_raw_files
 from pairlab.sources.tables import IMAGE_FILES
 
 
@@ -55,3 +55,14 @@ def test_merge_batches_day_by_day_matches_one_pass_report(spark, odd, tmp_path):
         assert (c.inserted, c.updated, c.unchanged) == report[day]
         again, _ = merge_batch(catalog, files.where(F.col("day") == day).drop("day"))
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, catalog.collect()))
+
+
+def test_bytes_of_paths_listed_once_are_not_shuffled(spark, tmp_path):
+    t = dt.datetime(2026, 3, 1)
+    rows = [(f"raw/a/{k % 7}.png", t, t, k, bytes([k])) for k in range(9)]
+    _files(spark, rows).write.parquet(str(tmp_path / "files"))
+    current = current_files(spark.read.schema(IMAGE_FILES).parquet(str(tmp_path / "files")))
+    assert sorted((r.path, bytes(r.content)) for r in current.collect()) == [
+        (f"raw/a/{k}.png", bytes([k + 7 if k < 2 else k])) for k in range(7)]
+    single = current._jdf.queryExecution().optimizedPlan().children().head()
+    assert "LeftAnti" in single.toString() and "strategy=broadcast" in single.toString()

@@ -7,7 +7,8 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from pairlab.operators.sinks import image_files_under
+from pairlab.functions import png
+from pairlab.operators.sinks import image_files_under, write_png_files
 from pairlab.plans import class_folders, raw_images
 from pairlab.sources import tables
 
@@ -32,6 +33,15 @@ def test_write_images_png_round_trip(spark, sf001, tmp_path):
         assert np.array_equal(got, want[..., order])
 
 
+def test_files_of_a_uri_survive_repeated_tasks(spark, tmp_path):
+    rows = [(f"a b/{k}%.png", 1, 2, 1, bytes([k, k])) for k in range(20)]
+    images = spark.createDataFrame(rows, "target string, height int, width int, channels int, data binary").repartition(3)
+    written = write_png_files(images.unionByName(images), f"file:{tmp_path}/out")  # every file by two tasks, as if one were repeated
+    assert written.count() == 40
+    assert sorted(p.name for p in (tmp_path / "out" / "a b").iterdir()) == sorted(f"{k}%.png" for k in range(20))
+    assert all(png.decode((tmp_path / "out" / target).read_bytes())[-1] == data for target, *_, data in rows)
+
+
 def test_standardized_files_are_32x32_rgba(spark, odd, tmp_path):
     out = str(tmp_path / "std")
     std = raw_images.standardize_raw_images(spark, odd, out_dir=out).collect()
