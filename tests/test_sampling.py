@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairlab.operators.sampling import PairSampler, _unrank_pair
+from pairlab.operators.sampling import PairSampler, _unrank_pair, permuted
 from pairlab.plans import pairs
 
 
@@ -40,8 +41,27 @@ def test_unranking_covers_every_pair(spark):
     assert got == sorted((i, j) for i, j in itertools.combinations(range(n), 2))
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 15, 16, 17, 1000, 5000])
+def test_permutation_takes_every_place_once(size):
+    for key in (0, -5, 2**62):
+        order = permuted(np.arange(size), np.full(size, size), np.full(size, key))
+        assert sorted(order.tolist()) == list(range(size))
+    far = permuted(np.arange(1000), np.full(1000, 2**61 + 7), np.full(1000, 9))
+    assert len(set(far.tolist())) == 1000 and far.max() > 2**60 and far.min() >= 0
+
+
+def test_drawing_items_shuffles_no_item_table(spark, data_root):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.01", "orders.parquet"))
+    items = orders.select(F.lit("train").alias("split"), (F.col("o_custkey") % 50).cast("string").alias("class_key"), F.col("o_orderkey").alias("image_id"))
+    picked = PairSampler(items, {"train": (50, 700)})._pick(spark.createDataFrame([("train", "7", "x")], "split string, cls string, draw string"))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    # The scan meets the broadcast draws, and only what equals the smallest hash goes on to an exchange.
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert picked.count() == 1
+
+
 def test_laws_and_partition_independence(spark, data_root):
-    """Large class count: the rank-drawing path, checked against the labels it must respect."""
+    """Many classes of uneven size, checked against the labels that the pairs must respect."""
     orders = spark.read.parquet(os.path.join(data_root, "sf0.01", "orders.parquet"))
     items = orders.select(F.lit("train").alias("split"), F.col("o_custkey").cast("string").alias("class_key"),
                           F.col("o_orderkey").alias("image_id"))
