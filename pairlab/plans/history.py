@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import history as hist
-from ..session import fresh_dir
+from ..session import fresh_dir, join_path
 from ..sources import tables
+from ..streaming.tables import list_folder
 
 HISTORY_SQL = """
   SELECT run_id, split, step, metric, epoch, value, logged_at FROM run_metrics
@@ -65,26 +64,19 @@ def record_training_history(spark: SparkSession, tables_dir: str, history_dir: s
     root = history_dir or fresh_dir(spark, "training-history")
     existing = latest_snapshot(spark, root)
     merged = hist.merge_history(existing, tables.run_metrics(spark, tables_dir))
-    path = os.path.join(root, f"v{_next_version(root):06d}")
+    path = join_path(root, f"v{max(_versions(spark, root), default=0) + 1:06d}")
     merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    return sorted(int(d[1:]) for d in os.listdir(root)
-                  if d.startswith("v") and d[1:].isdigit() and os.path.exists(os.path.join(root, d, "_SUCCESS")))
-
-
-def _next_version(root: str) -> int:
-    v = _versions(root)
-    return (v[-1] + 1) if v else 1
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(d[1:]) for d in list_folder(spark, root)
+                  if d.startswith("v") and d[1:].isdigit() and "_SUCCESS" in list_folder(spark, join_path(root, d)))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    v = _versions(root)
-    return spark.read.parquet(os.path.join(root, f"v{v[-1]:06d}")) if v else None
+    v = _versions(spark, root)
+    return spark.read.parquet(join_path(root, f"v{v[-1]:06d}")) if v else None
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,13 +91,16 @@ def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return image_embeddings(spark, tables_dir)
 
 
-def scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = tables.pair_sets(spark, tables_dir).select("pair_id", "draw", "split", "left_id", "right_id", "label")
+def scored_pairs(spark: SparkSession, tables_dir: str, which: str = "true") -> DataFrame:
+    """Scores of the stored pairs for which ``which`` holds; only images of these pairs are embedded."""
+    pairs = tables.pair_sets(spark, tables_dir).select("pair_id", "draw", "split", "left_id", "right_id", "label").where(which)
     models = ck.collect_models(tables.model_params(spark, tables_dir))
     heads = sc.head_table_from(spark, models)
     # Both pair sides read the same embeddings: write them once so each image is embedded once.
     path = os.path.join(fresh_dir(spark, "pair-scores"), "embeddings")
-    image_embeddings(spark, tables_dir, models).write.parquet(path)
+    used = pairs.select(F.explode(F.array("left_id", "right_id")).alias("image_id")).distinct()
+    images = cf.usable_images(tables.class_images(spark, tables_dir)).join(used, "image_id", "left_semi")
+    sc.embed_with(images, models).write.parquet(path)
     return sc.score_pairs(pairs, spark.read.parquet(path), heads)
 
 
@@ -123,13 +126,13 @@ def pair_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-pair accuracy of every complete checkpoint per draw."""
-    test = scored_pairs(spark, tables_dir).where(F.col("split") == "test")
+    test = scored_pairs(spark, tables_dir, "split = 'test'")
     return sc.pair_top1_accuracy(test, keys=("model_id", "draw")).select("model_id", "draw", "pairs", "correct", "accuracy")
 
 
 def per_class_positive_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each class's same-class pairs are recognised, per checkpoint and split."""
-    scored = scored_pairs(spark, tables_dir).where(F.col("label") == 1)
+    scored = scored_pairs(spark, tables_dir, "label = 1")
     lab = cf.labelled(tables.class_images(spark, tables_dir)).select("image_id", "class_key")
     j = (scored.join(lab.withColumnRenamed("image_id", "left_id").withColumnRenamed("class_key", "lc"), "left_id")
          .join(lab.withColumnRenamed("image_id", "right_id").withColumnRenamed("class_key", "rc"), "right_id")

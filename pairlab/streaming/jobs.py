@@ -22,7 +22,7 @@ from ..operators.raw_images import decode_content, reject_reason
 from ..operators.sinks import write_png_files
 from ..session import join_path, ship_package
 from ..sources.tables import IMAGE_FILES, RUN_METRICS
-from .tables import batch_path, completed_batches, list_folder, read_batches, write_once
+from .tables import batch_path, completed_batches, list_folder, merge_batch_into, read_batches, read_merged, write_once
 from .tracker import track_paths
 
 DEFAULT_MAX_FILES = 32
@@ -248,17 +248,16 @@ def stream_training_history(spark: SparkSession, landing_dir: str, out_dir: str,
                             max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """Upsert logged metrics into the history table as they are written.
 
-    Batches append their rows to ``<out>/log``; the history table is the log folded by the
-    survivor rule, which makes the merge order-free: late rows never replace newer ones and a
-    re-run batch changes nothing.
+    Every batch is merged into the table ``<out>/history``, of which it rewrites only the parts that
+    it touches.  Late rows never replace newer ones, and a batch that is run again changes nothing.
     """
-    log = os.path.join(out_dir, "log")
+    history = join_path(out_dir, "history")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        write_once(df.select(*hist.COLUMNS), batch_path(log, batch_id))
+        merge_batch_into(df.select(*hist.COLUMNS), history, batch_id, hist.KEY, hist.merge_history)
 
     _run(read_landing(spark, landing_dir, RUN_METRICS, max_files).writeStream.foreachBatch(per_batch), out_dir)
-    return hist.fold_history(read_batches(spark, log, HISTORY_ROWS))
+    return read_merged(spark, history, HISTORY_ROWS)
 
 
 # --------------------------------------------------------------------------- embeddings

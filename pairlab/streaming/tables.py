@@ -8,8 +8,10 @@ what an interrupted attempt left behind is never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import join_path
 
@@ -56,3 +58,36 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def current_parts(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Number and newest folder of every part of the merged table under ``root``, as of batch ``before``."""
+    found: dict[int, str] = {}
+    for name in reversed(list_folder(spark, root)):
+        if name.startswith("batch=") and (before is None or int(name.split("=")[1]) < before):
+            if path := complete_attempt(spark, join_path(root, name)):
+                for part in list_folder(spark, path):
+                    if part.startswith("part="):
+                        found.setdefault(int(part.split("=")[1]), join_path(path, part))
+    return found
+
+
+def read_merged(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The merged table under ``root`` after its last complete batch."""
+    paths = current_parts(spark, root).values()
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_batch_into(rows: DataFrame, root: str, batch_id: int, keys: list[str], merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                     parts: int = 32) -> None:
+    """Merge a batch into the table under ``root``, which is split into ``parts`` by a hash of ``keys``.
+
+    ``merge`` takes stored rows (or None) and new ones.  Only the parts that the batch touches are
+    written anew, so a batch costs no more than them.  A batch that is run again changes nothing.
+    """
+    spark = rows.sparkSession
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    earlier = current_parts(spark, root, before=batch_id)
+    touched = [earlier[r.part] for r in rows.select(part.alias("part")).distinct().collect() if r.part in earlier]
+    stored = spark.read.schema(rows.schema).parquet(*touched) if touched else None
+    write_once(merge(stored, rows).withColumn("part", part), batch_path(root, batch_id), partition_by=["part"])

@@ -131,3 +131,20 @@ def test_history_stream_equals_folded_history(spark, odd):
 
     want = hist.fold_history(metrics).select(*hist.COLUMNS)
     assert sorted(map(key, got.select(*hist.COLUMNS).collect())) == sorted(map(key, want.collect()))
+
+
+def test_history_is_merged_after_every_batch(spark, tmp_path):
+    from pairlab.operators import history as hist
+    from pairlab.streaming.tables import current_parts, merge_batch_into, read_merged
+
+    # Made-up metric rows: 40 points, of which the second batch logs two anew and brings one late.
+    root, day = f"file:{tmp_path}/history", dt.datetime(2026, 3, 2)
+    first = [("run", "train", k, "Loss", 1, 0.5, day) for k in range(40)]
+    second = [("run", "train", 3, "Loss", 1, 0.25, day + dt.timedelta(1)), ("run", "train", 4, "Loss", 1, 0.75, day - dt.timedelta(1)),
+              ("run", "train", 99, "Loss", 2, None, day)]
+    for batch, rows in ((0, first), (1, second), (1, second)):
+        merge_batch_into(spark.createDataFrame(rows, jobs.HISTORY_ROWS), root, batch, hist.KEY, hist.merge_history)
+        stored = {r.step: r.value for r in read_merged(spark, root, jobs.HISTORY_ROWS).collect()}
+        assert stored == {k: 0.25 if k == 3 and batch else 0.5 for k in range(40)} | ({99: None} if batch else {})
+    folders = list(current_parts(spark, root).values())
+    assert 1 <= sum("batch=000000001" in f for f in folders) <= 3 < sum("batch=000000000" in f for f in folders)
