@@ -30,6 +30,8 @@ from .tokens import vocabulary_path, worker_encoder
 
 END_ID = 1
 BLOCK = 1024
+#: Parts of texts whose ids a worker keeps while it writes; a corpus with many rare words gains from more.
+KEEP_PARTS = 1_200_000
 FITS = 0.9
 MAGIC = 0x31524F4650
 #: Blocks packed or unpacked together.
@@ -183,7 +185,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, out_dir: str, end_id: in
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = file_store(folder)
-        encoder, end, writer = worker_encoder(vocabulary), np.array([end_id], dtype="<u4").tobytes(), None
+        encoder, end, writer = worker_encoder(vocabulary, KEEP_PARTS), np.array([end_id], dtype="<u4").tobytes(), None
         for batch in batches:
             ids_of = encoder.encode(batch.column(1).to_pylist())
             for place, doc_id, ids in zip(batch.column(2).to_pylist(), batch.column(0).to_pylist(), ids_of, strict=True):

@@ -34,7 +34,8 @@ def vocabulary_path(folder: str | None = None) -> str:
 class TextEncoder:
     """Texts to ids, each text as the bytes of little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keep_parts: int = KEEP_PARTS):
+        self.keep_parts = keep_parts
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -88,7 +89,7 @@ class TextEncoder:
 
     def _encode_parts(self, texts: list[list[str]]) -> Iterator[bytes]:
         parts, used = self.parts, set().union(*texts)
-        if len(parts) > KEEP_PARTS:  # words of these texts are the likeliest to come again
+        if len(parts) > self.keep_parts:  # words of these texts are the likeliest to come again
             self.parts = parts = {part: parts[part] for part in used if part in parts}
         new = used.difference(parts)
         self._learn(new)
@@ -100,9 +101,9 @@ class TextEncoder:
 
 
 @lru_cache(1)
-def worker_encoder(path: str) -> TextEncoder:
+def worker_encoder(path: str, keep_parts: int = KEEP_PARTS) -> TextEncoder:
     """One encoder for all tasks of a worker, so that later tasks find the parts it knows."""
-    return TextEncoder(path)
+    return TextEncoder(path, keep_parts)
 
 
 KEPT.append(worker_encoder.cache_clear)
