@@ -1,11 +1,13 @@
 """Find credentials in texts, also those hidden under layers of encoding.
 
 Each text starts a worklist of layers.  A layer is scanned for credentials, then unwrapped:
-URL escapes and character escapes are undone over the whole layer, and what every base64 run
-holds, packed or not, becomes a layer of its own.  New layers join the worklist until
-none is left; a layer seen before at the same place is not opened again, so data that unpacks
-to itself ends too.  Every layer remembers which part of the original text each of its
-characters came from, so all findings are spans of the original.
+URL escapes and character escapes are undone over the whole layer, zero bytes between the
+letters of wide text go, and what every base64 run holds, packed or not, becomes a layer of its
+own, wherever in the run it begins.  New layers join the worklist until none is left; a layer
+seen before at the same place is not opened again, so data that unpacks to itself ends too.
+Layers are made when their turn comes, so a large packed one is never held as a whole.  Every
+layer remembers which part of the original text each of its characters came from, so all
+findings are spans of the original.
 """
 
 from __future__ import annotations
@@ -33,14 +35,20 @@ HEX = re.compile("(?<![0-9a-f])[0-9a-f]{32,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 URL_ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
-CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});|\\u\{([0-9A-Fa-f]{1,6})\}")
 ESCAPE = re.compile(f"{URL_ESCAPES.pattern}|{CHARACTER.pattern}")
 BASE64 = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{19,}")
 WRAPPED = re.compile(BASE64.pattern + r"(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+")
 URL_SAFE = str.maketrans("-_", "+/")
 
 #: Compressed layers are unpacked and scanned in windows of about this many bytes, which share their edges.
-WINDOW, EDGE = 4_000_000, 65_536
+WINDOW, EDGE = 1_000_000, 65_536
+#: How packed data begins, and how much of it is tried where it doesn't begin its run.
+PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY&SY|\x78[\x01\x5e\x9c\xda]")
+TRIED = 4096
+#: Packed layers larger than a window that may lie directly inside each other; ``complete`` is
+#: false for a text with more.
+LARGE_INSIDE_LARGE = 100
 #: An unbroken run of base64 inside a compressed layer is kept whole up to this many bytes;
 #: ``complete`` is false for a text with a longer one.
 LONGEST_RUN = 64_000_000
@@ -89,7 +97,7 @@ def _unescape_url(m: re.Match) -> tuple[str, np.ndarray, np.ndarray]:
 
 
 def _unescape_character(m: re.Match) -> tuple[str, np.ndarray, np.ndarray] | None:
-    code = int(m[5]) if m[5] else int(m[1] or m[2] or m[3] or m[4], 16)
+    code = int(m[m.lastindex], 10 if m.lastindex == 5 else 16)
     if code > 0x10FFFF or 0xD800 <= code < 0xE000:
         return None
     return chr(code), np.array([m.start()]), np.array([m.end()])
@@ -158,34 +166,69 @@ def inflated(blocks: Iterator[bytes]) -> Iterator[bytes]:
         yield out
 
 
+def packed_at(data: bytes) -> Iterator[int]:
+    """Where packed data begins: at the start, or after other bytes if what follows unpacks cleanly."""
+    if decompressor(data):
+        yield 0
+        return
+    for m in PACKED.finditer(data, 1):
+        head = data[m.start():m.start() + TRIED]
+        if unpack := decompressor(head):
+            try:
+                unpack.decompress(head, EDGE)
+            except (zlib.error, OSError):
+                continue
+            yield m.start()
+
+
 def windows(data: bytes) -> Iterator[tuple[bytes, bool]]:
-    """The content of compressed data, however often it was packed, and whether no run was cut.
+    """The content of compressed data, however often it was packed, and whether nothing was cut.
 
-    Nothing comes from data that isn't compressed, or that unpacks to itself without end.
+    Data that unpacks to itself has no content.
     """
     blocks: Iterator[bytes] = iter([data])
-    for _ in range(100):
-        head = b""
-        while len(head) < 3 and (more := next(blocks, b"")):
-            head += more
-        blocks = chain([head], blocks)
+    size, large, seen = max(WINDOW, 2 * len(data)), 0, set()
+    while True:
+        parts, held = [], 0
+        while held <= size and (more := next(blocks, b"")):
+            parts.append(more)
+            held += len(more)
+        head = b"".join(parts)
+        large += held > size
+        blocks = chain([head], blocks) if held > size else iter([head])
         if not decompressor(head):
             break
+        begin = head[:TRIED]
+        if begin in seen:  # only data that holds itself begins like what it was unpacked from
+            return
+        if large > LARGE_INSIDE_LARGE:
+            yield b"", False
+            return
+        seen.add(begin)
         blocks = inflated(blocks)
-    else:
-        return
+    parts.clear()
+    del head
     held, kept = b"", 0
     for block in blocks:
-        held += block
-        if len(held) < 2 * kept + WINDOW:
-            continue
-        open_run = len(held) - len(held.rstrip(RUN_BYTES))
-        yield held, open_run <= LONGEST_RUN
-        kept = min(len(held), EDGE if open_run > LONGEST_RUN else max(EDGE, open_run))
-        held = held[-kept:]
+        for at in range(0, len(block), WINDOW):
+            held += block[at:at + WINDOW]
+            if len(held) < 2 * kept + WINDOW:
+                continue
+            open_run = len(held) - len(held.rstrip(RUN_BYTES))
+            yield held, open_run <= LONGEST_RUN
+            kept = min(len(held), EDGE if open_run > LONGEST_RUN else max(EDGE, open_run))
+            held = held[-kept:]
     yield held, True
 
 
+def decoded(data: bytes) -> str:
+    """Data as UTF-8, or as Latin-1 if it isn't clean."""
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return data.decode("latin-1")
+
+
 def as_text(data: bytes) -> tuple[str, np.ndarray, np.ndarray]:
     """Data as UTF-8, or as Latin-1 if it isn't clean, with the bytes of each character."""
     try:
@@ -198,42 +241,76 @@ def as_text(data: bytes) -> tuple[str, np.ndarray, np.ndarray]:
 
 def worth_opening(data: bytes) -> bool:
     """Whether a layer can hold anything; most runs of letters are no base64 and decode to noise."""
-    text = data.decode("latin-1")
-    return bool(scan(text) or ESCAPE.search(text) or BASE64.search(text))
+    texts = [data.decode("latin-1")]
+    if b"\0" in data:
+        texts.append(texts[0].replace("\0", ""))
+    return any(scan(text) or ESCAPE.search(text) or BASE64.search(text) for text in texts)
+
+
+def narrowed(layer: Layer) -> Layer | None:
+    """The layer without zero characters, which stand between the letters of UTF-16 and UTF-32 text."""
+    if "\0" not in layer.text:
+        return None
+    kept = np.flatnonzero(np.frombuffer(layer.text.encode("utf-32-le", "surrogatepass"), dtype="<u4"))
+    return Layer(layer.text.replace("\0", ""), layer.begin[kept], layer.end[kept])
 
 
 def unpacked(layer: Layer) -> Iterator[tuple[Layer, bool]]:
-    """Layers inside the base64 runs of a layer, each line by itself and wrapped lines together."""
+    """Layers inside the base64 runs of a layer, each line by itself and wrapped lines together.
+
+    Letters before the encoded data may belong to its run, so each run is read from its first
+    four characters on: one of these readings is in step with the data.
+    """
     for m in chain(BASE64.finditer(layer.text), WRAPPED.finditer(layer.text)):
-        run = m[0]
-        if "\n" in run:
-            codes = np.frombuffer(run.encode("utf-32-le"), dtype="<u4")
+        letters = m[0]
+        if "\n" in letters:
+            codes = np.frombuffer(letters.encode("utf-32-le"), dtype="<u4")
             places = m.start() + np.flatnonzero(codes > 32)
-            run = "".join(run.split())
+            letters = "".join(letters.split())
         else:
-            places = np.arange(m.start(), m.end())
-        run = run[:len(run) - (len(run) % 4 == 1)].translate(URL_SAFE)
-        data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
-        if decompressor(data):
-            for part, whole in windows(data):
-                if worth_opening(part) or not whole:
-                    text = as_text(part)[0]
-                    yield Layer(text, np.full(len(text), layer.begin[m.start()]), np.full(len(text), layer.end[m.end() - 1])), whole
-        elif worth_opening(data):
-            text, first, last = as_text(data)
-            yield Layer(text, layer.begin[places[first * 4 // 3]], layer.end[places[np.minimum((last * 4 + 2) // 3, len(places)) - 1]]), True
+            places = range(m.start(), m.end())
+        letters = letters.translate(URL_SAFE)
+        for skipped in range(4):
+            run = letters[skipped:len(letters) - ((len(letters) - skipped) % 4 == 1)]
+            data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
+            packed = False
+            for start in packed_at(data):
+                packed |= start == 0
+                first, last = layer.begin[places[skipped + start * 4 // 3]], layer.end[m.end() - 1]
+                for part, whole in windows(data[start:]):
+                    if worth_opening(part) or not whole:
+                        text = decoded(part)
+                        yield Layer(text, np.broadcast_to(first, len(text)), np.broadcast_to(last, len(text))), whole
+            if not packed and worth_opening(data):
+                text, first, last = as_text(data)
+                at = np.asarray(places)[skipped:]
+                yield Layer(text, layer.begin[at[first * 4 // 3]], layer.end[at[np.minimum((last * 4 + 2) // 3, len(at)) - 1]]), True
+
+
+def inside(layer: Layer) -> Iterator[tuple[Layer, bool]]:
+    """Every layer directly under ``layer``, and whether it was read to its end."""
+    for pattern, undo in ((URL_ESCAPES, _unescape_url), (CHARACTER, _unescape_character)):
+        if inner := unescaped(layer, pattern, undo):
+            yield inner, True
+    if inner := narrowed(layer):
+        yield inner, True
+    yield from unpacked(layer)
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], bool]:
     """Spans in plain sight, spans of all layers, and whether every layer was read to its end."""
     plain = scan(text)
-    if "%" not in text and "\\" not in text and "&#" not in text and not BASE64.search(text):
+    if not any(sign in text for sign in ("%", "\\", "&#", "\0")) and not BASE64.search(text):
         return plain, plain, True
     spans, complete = set(plain), True
     places = np.arange(len(text) + 1)
-    work, seen = [Layer(text, places[:-1], places[1:])], set()
+    work, seen = [iter([(Layer(text, places[:-1], places[1:]), True)])], set()
     while work:
-        layer = work.pop()
+        layer, whole = next(work[-1], (None, True))
+        complete &= whole
+        if layer is None:
+            work.pop()
+            continue
         if not layer.text:
             continue
         mark = hashlib.sha1(layer.text.encode("utf-8", "surrogatepass")).digest(), int(layer.begin[0]), int(layer.end[-1])
@@ -242,12 +319,7 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
         seen.add(mark)
         if len(seen) > 1:
             spans.update((int(layer.begin[a]), kind, int(layer.end[b - 1])) for a, kind, b in scan(layer.text))
-        for pattern, undo in ((URL_ESCAPES, _unescape_url), (CHARACTER, _unescape_character)):
-            if inner := unescaped(layer, pattern, undo):
-                work.append(inner)
-        for inner, whole in unpacked(layer):
-            work.append(inner)
-            complete &= whole
+        work.append(inside(layer))
     return plain, sorted(spans), complete
 
 
