@@ -1,17 +1,22 @@
 """Find lines that repeat an earlier line, exactly or with at most two characters edited.
 
+Lines of 40 characters or more may differ by two edits, those of 20 or more by one; two edits
+in a shorter line would change what it says.  The shorter line of a pair decides.
+
 If two lines are within two edits and one is cut into three segments, at least one segment
 occurs unchanged in the other, moved by no more than the edits before it.  So every line is
 indexed by its length and segments, and looks up the few substrings of its own that could equal
 a segment of a line as long as itself or up to two characters shorter.  Lines that meet this
 way and have much the same letters form loose groups, where a banded bit-parallel edit distance
-decides.  Texts stay where they are until a line has a possible partner.
+decides for every pair.  Texts stay where they are until a line has a possible partner.
+With one edit allowed, two segments and one character take the place of three and two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +28,9 @@ from .components import connected_components, edge_batch, in_part_pairs, local_f
 from .storage import KEPT, read_table, stored, tidy
 
 EDITS = 2
-#: Shorter lines are only compared exactly: two edits would change what they say.
-LEAST_CHARS = 40
+#: Edits allowed, and the lengths (from, below) of the shorter line that they hold for.
+ALLOWED = ((1, 20, 40), (EDITS, 40, 2**31))
+LEAST_CHARS = ALLOWED[0][1]
 #: Characters hashed together, lines of a bucket and of a loose group compared in one piece.
 HASHED_TOGETHER, BUCKET_LINES, GROUP_LINES = 2_000_000, 4000, 1000
 BASE = 0x9E3779B97F4A7C15
@@ -88,6 +94,11 @@ def edit_distance(a: str, b: str, most: int = EDITS) -> int:
     return min(distance, most + 1)
 
 
+def allowed_edits(a: str, b: str) -> int:
+    chars = min(len(a), len(b))
+    return next((edits for edits, least, below in ALLOWED if least <= chars < below), 0)
+
+
 def line_node(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - 2**63
 
@@ -116,13 +127,14 @@ def segment_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         power, inverse = powers()
     total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum((codes + np.uint64(1)) * power[:len(codes)], dtype=np.uint64)))
     keys, owners = [], []
-    for shorter in range(EDITS + 1):
-        length = sizes - shorter
-        for i in range(EDITS + 1):
-            place, size = i * length // (EDITS + 1), (i + 1) * length // (EDITS + 1) - i * length // (EDITS + 1)
-            for move in range(max(-i, shorter - (EDITS - i)), min(i, shorter + EDITS - i) + 1):
+    for edits, least, below in ALLOWED:
+        for shorter, i in product(range(edits + 1), repeat=2):
+            length = sizes - shorter
+            place = i * length // (edits + 1)
+            size = (i + 1) * length // (edits + 1) - place
+            for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
                 start = place + move
-                fits = np.flatnonzero((length >= LEAST_CHARS) & (start >= 0) & (start + size <= sizes))
+                fits = np.flatnonzero((length >= least) & (length < below) & (start >= 0) & (start + size <= sizes))
                 at = begin[fits] + start[fits]
                 part = (total[at + size[fits]] - total[at]) * inverse[at]
                 part = (part ^ part >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9) + (length[fits] * 8 + i).astype(np.uint64)
@@ -224,45 +236,83 @@ def likely_partners(shared: DataFrame, letters: DataFrame) -> DataFrame:
 
 
 def verified_partners(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Edges between lines within two edits.  ``groups``: ``node``, ``component``, ``doc``, ``line``."""
-    wanted = groups.groupBy("doc").agg(F.collect_list(F.struct("line", "node", "component")).alias("wanted"))  # at most its lines
-    lines = (docs.join(wanted, "doc").withColumn("_lines", F.split("text", "\n")).select("_lines", F.explode("wanted").alias("w"))
-             .select("w.node", "w.component", F.get("_lines", F.col("w.line")).alias("text")))
+    """Lines near each other.  ``groups``: ``node``, ``component`` and the first ``doc_id``, ``doc``, ``line`` of each.
+
+    Rows hold a ``node``, an ``earlier`` line near it or null, and a number of ``links``.  Over
+    all rows of a node the numbers add up to the lines near it, its earliest one is among
+    ``earlier``, and lines joined by any chain of links are joined by these.  So a family of
+    near lines gives a few rows for each of them, not one for every pair.
+    """
+    wanted = groups.groupBy("doc").agg(F.collect_list(F.struct("line", "node", "component", "doc_id")).alias("wanted"))  # at most its lines
+    lines = (docs.join(wanted, "doc").withColumn("_lines", F.split("text", "\n")).select("doc", "_lines", F.explode("wanted").alias("w"))
+             .select("w.node", "w.component", "w.doc_id", "doc", "w.line", F.get("_lines", F.col("w.line")).alias("text")))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["component", "pair"], 1):
             component, pair, part, node = (table[c].to_numpy() for c in ("component", "pair", "part", "node"))
             text = table["text"].to_pylist()
+            places = [(doc_id is not None, doc_id, doc, line) for doc_id, doc, line in
+                      zip(*(table[c].to_pylist() for c in ("doc_id", "doc", "line")), strict=True)]
             counts = letter_counts(text)
             first = np.flatnonzero(np.concatenate(([True], (component[1:] != component[:-1]) | (pair[1:] != pair[:-1])))).tolist()
-            edges = []
+            found: list[tuple[int, int | None, int]] = []
             for start, end in zip(first, [*first[1:], len(node)], strict=True):
-                mixed, group = part[start:end].min() != part[start:end].max(), {k: k for k in range(start, end)}
+                order = np.array(sorted(range(start, end), key=places.__getitem__))
+                letters, parts = counts[order], part[order]
+                mixed = parts.min() != parts.max()
+                group, links, earliest = list(range(len(order))), [0] * len(order), [None] * len(order)
 
-                def root(k: int, group: dict[int, int] = group) -> int:
+                def root(k: int, group: list[int] = group) -> int:
                     while group[k] != k:
                         group[k] = k = group[group[k]]
                     return k
 
-                for a in range(start, end - 1):
-                    near = np.flatnonzero(may_match(counts[a], counts[a + 1:end]) & (not mixed or part[a + 1:end] != part[a])) + a + 1
+                for a in range(len(order) - 1):
+                    x = text[order[a]]
+                    near = np.flatnonzero(may_match(letters[a], letters[a + 1:]) & (not mixed or parts[a + 1:] != parts[a])) + a + 1
                     for b in near.tolist():
-                        # Lines already in one class need no further proof.
-                        if root(a) != root(b) and edit_distance(text[a], text[b]) <= EDITS:
-                            group[root(b)] = root(a)
-                            edges.append((int(node[a]), int(node[b])))
-            yield edge_batch(edges)
-
-    return in_part_pairs(lines.join(sizes, "component"), "component", F.ceil(F.col("n") / GROUP_LINES)).mapInArrow(tidy(verify), "a long, b long")
+                        y = text[order[b]]
+                        most = allowed_edits(x, y)
+                        if edit_distance(x, y, most) > most:
+                            continue
+                        links[a] += 1
+                        links[b] += 1
+                        if earliest[b] is None:
+                            earliest[b] = int(node[order[a]])
+                        elif root(a) != root(b):
+                            found.append((int(node[order[b]]), int(node[order[a]]), 0))
+                        group[root(b)] = root(a)
+                found += [(int(node[order[k]]), earliest[k], n) for k, n in enumerate(links) if n]
+            columns = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "earlier", "links"])
+
+    return (in_part_pairs(lines.join(sizes, "component"), "component", F.ceil(F.col("n") / GROUP_LINES))
+            .mapInArrow(tidy(verify), "node long, earlier long, links long"))
+
+
+def near_lines(partners: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each line with others near it: ``node``, ``n_links`` (how many) and ``goes``.
+
+    A line stays if no earlier line is near it, and goes if the earliest near it stays for that
+    reason.  A line that only others lead to stays too.
+    """
+    before = nodes.select(F.col("node").alias("earlier"), F.col("first").alias("_place"))
+    earliest = F.min(F.when(F.col("earlier").isNotNull(), F.struct("_place", "earlier")))
+    lines = partners.join(before, "earlier", "left").groupBy("node").agg(F.sum("links").alias("n_links"), earliest.alias("_e"))
+    lines = stored(lines.select("node", "n_links", F.col("_e.earlier").alias("earlier")), "near-lines")
+    first = lines.where("earlier IS NULL").select(F.col("node").alias("earlier"), F.lit(True).alias("_stays"))
+    return lines.join(first, "earlier", "left").select("node", "n_links", F.col("_stays").isNotNull().alias("goes"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``; others are ignored) that repeat an earlier one.
 
     Returns ``doc_id``, ``doc`` (a hash that tells rows with the same id apart), ``line`` (from 0),
-    ``of_doc_id``, ``of_line`` (the first line of its class, by document id and place) and
-    ``exact``, whether the two are equal.  Lines without a word are ignored, so a null or empty
+    ``of_doc_id``, ``of_line`` (the first line of its class, by document id and place);
+    ``exact``, whether the two are equal; ``n_links``, how many different lines are near this one;
+    and ``goes``, whether it is equal or near to a line that stays.  A class may hold lines that
+    only a chain of others joins; those stay.  Lines without a word are ignored, so a null or empty
     text has none.  Rows equal in id and text count as one document.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), F.col("text").cast("string"))
@@ -270,14 +320,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "doc", "line")
     nodes = stored(lines.groupBy("node").agg(F.min(place).alias("first"), F.first("letters").alias("letters")), "line-nodes")
     loose = connected_components(likely_partners(stored(shared_keys(rows), "shared-keys"), nodes.select("node", "letters")))
-    groups = loose.join(nodes, "node").select("node", "component", "first.doc", "first.line")
-    classes = connected_components(verified_partners(rows.select("doc", "text"), groups))
+    groups = loose.join(nodes, "node").select("node", "component", "first.doc_id", "first.doc", "first.line")
+    partners = stored(verified_partners(rows.select("doc", "text"), groups), "line-partners")
+    classes = connected_components(partners.where("earlier IS NOT NULL").select(F.col("node").alias("a"), F.col("earlier").alias("b")))
     starts = classes.join(nodes.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("start"))
-    known = nodes.join(classes.join(starts, "component").select("node", "start"), "node", "left")
-    known = known.select("node", "first", F.coalesce("start", "first").alias("start"))
+    near = classes.join(starts, "component").join(near_lines(partners, nodes), "node").select("node", "start", "n_links", "goes")
+    known = nodes.join(near, "node", "left").select("node", "first", F.coalesce("start", "first").alias("start"),
+                                                    F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("goes", F.lit(False)).alias("_goes"))
     found = lines.join(known, "node").where(~place.eqNullSafe(F.col("start")))
     return found.select("doc_id", "doc", "line", F.col("start.doc_id").alias("of_doc_id"), F.col("start.line").alias("of_line"),
-                        (F.col("first") == F.col("start")).alias("exact"))
+                        F.col("first").eqNullSafe(F.col("start")).alias("exact"), "n_links",
+                        (F.col("_goes") | ~place.eqNullSafe(F.col("first"))).alias("goes"))
 
 
 def document_line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,11 +339,11 @@ def document_line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that repeat earlier ones; ``n_chars`` follows if it exists.
+    """``docs`` without the lines equal or near to one that stays; ``n_chars`` follows if it exists.
 
     A document of which no line is left goes; one that had no words to begin with stays.
     """
-    gone = repeated_lines(docs).groupBy("doc").agg(F.collect_set("line").alias("_gone"))  # at most the document's lines
+    gone = repeated_lines(docs).where("goes").groupBy("doc").agg(F.collect_set("line").alias("_gone"))  # at most the document's lines
     joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     left = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))

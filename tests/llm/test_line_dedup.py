@@ -47,22 +47,29 @@ def test_same_as_comparing_all_pairs(spark, monkeypatch, size):
     monkeypatch.setattr(line_dedup, "BUCKET_LINES", size)
     monkeypatch.setattr(line_dedup, "GROUP_LINES", size)
     draw = random.Random(9)
-    pool = ["".join(draw.choices("abcdefgh ", k=draw.choice([41, 44, 60, 300]))) for _ in range(12)] + ["short line", "short lime", "", " \t"]
-    texts = [None, ""] + ["\n".join(edited(draw, x, draw.choice([0, 0, 1, 2, 3])) if len(x) > 30 else x for x in draw.choices(pool, k=draw.randrange(1, 8)))
-                          for _ in range(40)]
+    pool = ["".join(draw.choices("abcdefgh ", k=draw.choice([21, 30, 39, 41, 44, 60, 300]))) for _ in range(18)] + ["short line", "short lime", "", " \t"]
+    texts = [None, ""] + ["\n".join(edited(draw, x, draw.choice([0, 0, 1, 2, 3])) if len(x) > 20 else x for x in draw.choices(pool, k=draw.randrange(1, 8)))
+                          for _ in range(60)]
     docs = spark.createDataFrame([(k, t, "x", 0) for k, t in enumerate(texts)], "doc_id long, text string, node string, line int")
     lines = [(k, n, x) for k, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if x.strip()]
-    near = [[j for j, b in enumerate(lines) if a[2] == b[2] or min(len(a[2]), len(b[2])) >= 40 and abs(len(a[2]) - len(b[2])) <= 2
-             and plain_distance(a[2], b[2]) <= 2] for a in lines]
+    texts_near = {(a, b) for a in {x for *_, x in lines} for b in {x for *_, x in lines} if a != b and abs(len(a) - len(b)) <= 2
+                  and min(len(a), len(b)) >= 20 and plain_distance(a, b) <= (2 if min(len(a), len(b)) >= 40 else 1)}
+    near = [[j for j, b in enumerate(lines) if a[2] == b[2] or (a[2], b[2]) in texts_near] for a in lines]
     group, before = list(range(len(lines))), None
     while group != before:
         before, group = group, [min(group[j] for j in near[i]) for i in range(len(lines))]
-    want = sorted((*lines[i][:2], *lines[g][:2], lines[i][2] == lines[g][2]) for i, g in enumerate(group) if g != i)
+    start = [min(j for j, b in enumerate(lines) if b[2] == a[2]) for a in lines]  # where the same text first stands
+    earliest = [min(start[j] for j in near[i]) for i in range(len(lines))]
+    goes = [start[i] != i or e != i and earliest[e] == e for i, e in enumerate(earliest)]
+    links = [len({lines[j][2] for j in near[i]}) - 1 for i in range(len(lines))]
+    want = sorted((*lines[i][:2], *lines[g][:2], lines[i][2] == lines[g][2], links[i], goes[i]) for i, g in enumerate(group) if g != i)
+    assert all(any(not goes[j] for j in near[i]) for i in range(len(lines)) if goes[i] and start[i] == i)
+    assert not all(goes[i] for i, g in enumerate(group) if g != i)
     assert len({w[2:4] for w in want}) > 8 and not all(w[4] for w in want)
     assert sorted(map(tuple, repeated_lines(docs).drop("doc").collect())) == want
     cleaned = drop_repeated_lines(docs)
     assert cleaned.columns == docs.columns
-    gone = {w[:2] for w in want}
+    gone = {w[:2] for w in want if w[-1]}
     left = {k: t if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (k, n) not in gone) for k, t in enumerate(texts)}
     assert {r.doc_id: r.text for r in cleaned.collect()} == {k: t for k, t in left.items() if not (texts[k] or "").strip() or t.strip()}
 
@@ -70,5 +77,5 @@ def test_same_as_comparing_all_pairs(spark, monkeypatch, size):
 def test_repeated_rows_long_texts_and_empty_table(spark):
     long = "word " * 500_000
     docs = spark.createDataFrame([(1, "one line\nother"), (1, "one line\nother"), (4, "other"), (2, long), (3, long + "!")], "doc_id long, text string")
-    assert sorted(map(tuple, repeated_lines(docs).drop("doc").collect())) == [(3, 0, 2, 0, False), (4, 0, 1, 1, True)]
+    assert sorted(map(tuple, repeated_lines(docs).drop("doc").collect())) == [(3, 0, 2, 0, False, 1, True), (4, 0, 1, 1, True, 0, True)]
     assert repeated_lines(docs.limit(0)).collect() == []
