@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import shuffled, stored
 
 
 def in_part_pairs(rows: DataFrame, group: str, parts: Column) -> DataFrame:
@@ -74,14 +74,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.countDistinct("a")).first()
         if state == before or state[0] == state[2]:
             # Every node has one link; the trees are flat if no target has a link of its own.
-            if state == before or pairs.join(pairs.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+            if state == before or pairs.join(shuffled(pairs.select(F.col("a").alias("b"))), "b", "left_semi").isEmpty():
                 break
         before = state
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(shuffled(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
+        small = large.join(shuffled(least), "a")
         pairs = stored(small.select("a", F.col("m").alias("b")).union(small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "edges")
     links = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return links.union(pairs.select("b", "b")).distinct()

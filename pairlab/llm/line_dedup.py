@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components, edge_batch, in_part_pairs, local_forest, whole_groups
-from .storage import KEPT, read_table, stored, tidy
+from .storage import KEPT, read_table, shuffled, stored, tidy
 
 EDITS = 2
 #: Edits allowed, and the lengths (from, below) of the shorter line that they hold for.
@@ -214,7 +214,7 @@ def shared_keys(docs: DataFrame) -> DataFrame:
 def likely_partners(shared: DataFrame, letters: DataFrame) -> DataFrame:
     """Edges that join all lines that share a key and have much the same letters."""
     sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    rows = shared.join(sizes, "key").join(letters, "node")
+    rows = shared.join(shuffled(sizes), "key").join(shuffled(letters), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["key", "pair"], 20_000):
@@ -244,7 +244,7 @@ def verified_partners(docs: DataFrame, groups: DataFrame) -> DataFrame:
     near lines gives a few rows for each of them, not one for every pair.
     """
     wanted = groups.groupBy("doc").agg(F.collect_list(F.struct("line", "node", "component", "doc_id")).alias("wanted"))  # at most its lines
-    lines = (docs.join(wanted, "doc").withColumn("_lines", F.split("text", "\n")).select("doc", "_lines", F.explode("wanted").alias("w"))
+    lines = (docs.join(shuffled(wanted), "doc").withColumn("_lines", F.split("text", "\n")).select("doc", "_lines", F.explode("wanted").alias("w"))
              .select("w.node", "w.component", "w.doc_id", "doc", "w.line", F.get("_lines", F.col("w.line")).alias("text")))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
 
@@ -287,7 +287,7 @@ def verified_partners(docs: DataFrame, groups: DataFrame) -> DataFrame:
             columns = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "earlier", "links"])
 
-    return (in_part_pairs(lines.join(sizes, "component"), "component", F.ceil(F.col("n") / GROUP_LINES))
+    return (in_part_pairs(lines.join(shuffled(sizes), "component"), "component", F.ceil(F.col("n") / GROUP_LINES))
             .mapInArrow(tidy(verify), "node long, earlier long, links long"))
 
 
@@ -299,10 +299,10 @@ def near_lines(partners: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     before = nodes.select(F.col("node").alias("earlier"), F.col("first").alias("_place"))
     earliest = F.min(F.when(F.col("earlier").isNotNull(), F.struct("_place", "earlier")))
-    lines = partners.join(before, "earlier", "left").groupBy("node").agg(F.sum("links").alias("n_links"), earliest.alias("_e"))
+    lines = partners.join(shuffled(before), "earlier", "left").groupBy("node").agg(F.sum("links").alias("n_links"), earliest.alias("_e"))
     lines = stored(lines.select("node", "n_links", F.col("_e.earlier").alias("earlier")), "near-lines")
     first = lines.where("earlier IS NULL").select(F.col("node").alias("earlier"), F.lit(True).alias("_stays"))
-    return lines.join(first, "earlier", "left").select("node", "n_links", F.col("_stays").isNotNull().alias("goes"))
+    return lines.join(shuffled(first), "earlier", "left").select("node", "n_links", F.col("_stays").isNotNull().alias("goes"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -320,14 +320,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "doc", "line")
     nodes = stored(lines.groupBy("node").agg(F.min(place).alias("first"), F.first("letters").alias("letters")), "line-nodes")
     loose = connected_components(likely_partners(stored(shared_keys(rows), "shared-keys"), nodes.select("node", "letters")))
-    groups = loose.join(nodes, "node").select("node", "component", "first.doc_id", "first.doc", "first.line")
+    groups = loose.join(shuffled(nodes), "node").select("node", "component", "first.doc_id", "first.doc", "first.line")
     partners = stored(verified_partners(rows.select("doc", "text"), groups), "line-partners")
     classes = connected_components(partners.where("earlier IS NOT NULL").select(F.col("node").alias("a"), F.col("earlier").alias("b")))
-    starts = classes.join(nodes.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("start"))
-    near = classes.join(starts, "component").join(near_lines(partners, nodes), "node").select("node", "start", "n_links", "goes")
-    known = nodes.join(near, "node", "left").select("node", "first", F.coalesce("start", "first").alias("start"),
+    starts = classes.join(shuffled(nodes.select("node", "first")), "node").groupBy("component").agg(F.min("first").alias("start"))
+    near = classes.join(shuffled(starts), "component").join(shuffled(near_lines(partners, nodes)), "node").select("node", "start", "n_links", "goes")
+    known = nodes.join(shuffled(near), "node", "left").select("node", "first", F.coalesce("start", "first").alias("start"),
                                                     F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("goes", F.lit(False)).alias("_goes"))
-    found = lines.join(known, "node").where(~place.eqNullSafe(F.col("start")))
+    found = lines.join(shuffled(known), "node").where(~place.eqNullSafe(F.col("start")))
     return found.select("doc_id", "doc", "line", F.col("start.doc_id").alias("of_doc_id"), F.col("start.line").alias("of_line"),
                         F.col("first").eqNullSafe(F.col("start")).alias("exact"), "n_links",
                         (F.col("_goes") | ~place.eqNullSafe(F.col("first"))).alias("goes"))
@@ -344,7 +344,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A document of which no line is left goes; one that had no words to begin with stays.
     """
     gone = repeated_lines(docs).where("goes").groupBy("doc").agg(F.collect_set("line").alias("_gone"))  # at most the document's lines
-    joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
+    joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(shuffled(gone.withColumnRenamed("doc", "_doc")), "_doc", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     left = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
     left = left.where(F.col("_gone").isNull() | F.col("text").rlike(r"\S"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components, edge_batch, in_part_pairs, local_forest, whole_groups
-from .storage import read_table, stored, tidy
+from .storage import read_table, shuffled, stored, tidy
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -135,7 +135,7 @@ def likely_links(nodes: DataFrame) -> DataFrame:
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("signature", i * ROWS + 1, F.lit(ROWS)))).alias("band", "bytes")
     buckets = nodes.select("node", band).select("node", "band", F.xxhash64("band", "bytes").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = buckets.join(shared, "bucket").join(nodes.select("node", "signature"), "node")
+    rows = buckets.join(shuffled(shared), "bucket").join(shuffled(nodes.select("node", "signature")), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket", "pair"], 20_000):
@@ -198,7 +198,7 @@ def verified_links(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """
     totals = groups.groupBy("component").agg(F.count(F.lit(1)).alias("_nodes"), F.sum("size").alias("_shingles"))
     parts = F.ceil(F.greatest(F.col("_nodes") / GROUP_NODES, F.col("_shingles") / GROUP_SHINGLES))
-    rows = rows.select("doc", "text").join(groups, "doc").drop("doc").join(totals, "component")
+    rows = rows.select("doc", "text").join(shuffled(groups), "doc").drop("doc").join(shuffled(totals), "component")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -246,12 +246,12 @@ def duplicate_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = stored(signed.where("node is not null").groupBy("node").agg(
         first, F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")), "nodes")
     loose = connected_components(likely_links(nodes))
-    links = stored(verified_links(rows, loose.join(nodes.select("node", "first.doc", "copies", "size"), "node")), "links")
-    classes = connected_components(links.select("a", "b")).join(nodes.select("node", "first"), "node")
+    links = stored(verified_links(rows, loose.join(shuffled(nodes.select("node", "first.doc", "copies", "size")), "node")), "links")
+    classes = connected_components(links.select("a", "b")).join(shuffled(nodes.select("node", "first")), "node")
     least = classes.groupBy("component").agg(F.min("first").alias("least"))
     known = (links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-             .join(classes.select("node", "component"), "node").join(least, "component").select("node", "links", "least"))
-    found = nodes.select("node", "first", "copies").join(known, "node", "left").select(
+             .join(shuffled(classes.select("node", "component")), "node").join(shuffled(least), "component").select("node", "links", "least"))
+    found = nodes.select("node", "first", "copies").join(shuffled(known), "node", "left").select(
         "node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("least", "first").alias("first"))
     return signed.select("doc_id", "doc", "node"), stored(found, "classes")
 
@@ -265,7 +265,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is a class by itself.  Repeated rows are copies of each other.
     """
     signed, classes = duplicate_classes(docs)
-    return signed.join(classes, "node", "left").select(
+    return signed.join(shuffled(classes), "node", "left").select(
         "doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
@@ -280,7 +280,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Of rows equal in id and text one stays, also of those without words.
     """
     signed, classes = duplicate_classes(docs)
-    kept = (signed.join(classes, "node", "left").where(F.col("doc") == F.coalesce("first.doc", "doc"))
+    kept = (signed.join(shuffled(classes), "node", "left").where(F.col("doc") == F.coalesce("first.doc", "doc"))
             .groupBy(F.col("doc").alias("_doc")).agg(F.count(F.lit(1)).alias("_rows")))
-    rows = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(kept, "_doc")
+    rows = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(shuffled(kept), "_doc")
     return rows.where("_rows = 1").union(rows.where("_rows > 1").dropDuplicates(["_doc"])).select(docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import fresh_dir, join_path, ship_package
 from ..sources.stores import file_store
 
-__all__ = ["KEPT", "file_store", "give_back_memory", "read_table", "stored", "tidy"]
+__all__ = ["KEPT", "file_store", "give_back_memory", "read_table", "shuffled", "stored", "tidy"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join that shuffles both sides.
+
+    Spark gathers a table that it broadcasts in its driver.  Tables that grow with the corpus stay
+    just small enough for that for long, and a job with many joins then holds many of them there.
+    """
+    return df.hint("merge")
+
+
 #: What makes a worker forget the tables and vocabularies that it keeps from one task to the next.
 KEPT: list[Callable[[], None]] = []
 

@@ -91,3 +91,9 @@ def test_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     assert sorted(map(tuple, near_duplicates(docs).collect())) == plain(rows)
+
+
+def test_tables_of_the_corpus_are_not_gathered_in_the_driver(spark):
+    docs = spark.createDataFrame([(k, f"one two three four five six {k % 3}") for k in range(9)], "doc_id long, text string")
+    for found in (near_duplicates(docs), keep_one_of_each(docs)):
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().toString()
