@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .storage import read_table, stored, tidy
+from .storage import give_back_memory, read_table, stored, tidy
 from .tokens import vocabulary_path, worker_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -189,6 +189,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
     """Each document's ids with the separator after them, cut every ``capacity`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not worker_encoder.cache_info().currsize:  # the worker's first such task: earlier stages' memory goes
+            give_back_memory(kept=True)
         encoder, end = worker_encoder(vocabulary), np.array([SEPARATOR_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []

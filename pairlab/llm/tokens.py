@@ -23,7 +23,7 @@ VOCABULARY = "word_bpe_49k.json"
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 #: Characters encoded together, parts kept in memory at most, and the longest part kept.
-BATCH_CHARS, KEEP_PARTS, KEEP_CHARS = 4_000_000, 500_000, 64
+BATCH_CHARS, KEEP_PARTS, KEEP_CHARS = 1_000_000, 500_000, 64
 
 
 def vocabulary_path(folder: str | None = None) -> str:
