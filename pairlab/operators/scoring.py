@@ -224,6 +224,17 @@ def blocked_knn(queries: DataFrame, candidates: DataFrame, k: int, kind: str = "
             .withColumnRenamed("g", group_col))
 
 
+#: Neighbouring lists that are searched in one piece, and rows of either side in such a piece.
+LISTS_TOGETHER, PIECE_ROWS = 16, 20_000
+
+
+def l1_distances(a: np.ndarray, b: np.ndarray):
+    """Distances of a few rows of ``a`` at a time to all of ``b``, with the first row's position."""
+    step = max(1, 2_000_000 // max(1, b.size))
+    for s in range(0, len(a), step):
+        yield s, np.abs(a[s:s + step, None, :] - b[None, :, :]).sum(axis=2)
+
+
 ASSIGNED = T.StructType([
     T.StructField("g", T.StringType()),
     T.StructField("id", T.LongType()),
@@ -241,6 +252,9 @@ def ivf_knn(queries: DataFrame, candidates: DataFrame, k: int, probe_share: floa
     at least ``probe_share`` of them and enough to hold ``min_candidates_factor * k``
     candidates, and exact distances are computed only against those lists, so the work
     grows as n^1.5 instead of n^2.  Returned distances are exact for the returned pairs.
+
+    Lists are searched in pieces of several neighbouring ones: a query is sent once to each piece
+    that holds lists it probes, and only its best ``k`` there come back.
     """
     from ..functions.hashing import keyed_hash
 
@@ -269,9 +283,8 @@ def ivf_knn(queries: DataFrame, candidates: DataFrame, k: int, probe_share: floa
             out = []
             for g, part in pdf.groupby("g"):
                 vec = np.stack(part["vec"].to_numpy())
-                d = np.abs(vec[:, None, :] - cm[g][None, :, :]).sum(axis=2)
-                out.append(pd.DataFrame({"g": g, "id": part["id"].to_numpy(), "vec": list(vec),
-                                         "list": d.argmin(axis=1).astype(np.int32)}))
+                nearest = np.concatenate([d.argmin(axis=1) for _, d in l1_distances(vec, cm[g])])
+                out.append(pd.DataFrame({"g": g, "id": part["id"].to_numpy(), "vec": list(vec), "list": nearest.astype(np.int32)}))
             if out:
                 yield pd.concat(out)
 
@@ -290,25 +303,62 @@ def ivf_knn(queries: DataFrame, candidates: DataFrame, k: int, probe_share: floa
             out = []
             for g, part in pdf.groupby("g"):
                 vec = np.stack(part["vec"].to_numpy())
-                d = np.abs(vec[:, None, :] - cm[g][None, :, :]).sum(axis=2)
+                ids = part["id"].to_numpy()
                 sizes_g = np.array([cn.get(g, {}).get(i, 0) for i in range(cm[g].shape[0])])
                 need_probes = max(min_probes, int(np.ceil(probe_share * cm[g].shape[0])))
-                for qid, row in zip(part["id"].to_numpy(), d):
-                    order = np.argsort(row, kind="stable")
-                    cum = np.cumsum(sizes_g[order])
-                    enough = int(np.searchsorted(cum, min(cum[-1], min_candidates_factor * k))) + 1
-                    for li in order[:max(need_probes, enough)]:
-                        out.append((g, int(qid), int(li)))
+                for start, d in l1_distances(vec, cm[g]):
+                    for q, row in enumerate(d, start):
+                        order = np.argsort(row, kind="stable")
+                        cum = np.cumsum(sizes_g[order])
+                        enough = int(np.searchsorted(cum, min(cum[-1], min_candidates_factor * k))) + 1
+                        chosen = np.sort(order[:max(need_probes, enough)])
+                        pieces, first = np.unique(chosen // LISTS_TOGETHER, return_index=True)
+                        out += [(g, int(ids[q]), vec[q], int(piece), lists.astype(np.int32))
+                                for piece, lists in zip(pieces, np.split(chosen, first[1:]), strict=True)]
             if out:
-                yield pd.DataFrame(out, columns=["g", "qid", "list"])
-
-    probes = queries.select("g", "id", "vec").mapInPandas(probe, "g string, qid long, list int")
-    qv = queries.select("g", F.col("id").alias("qid"), F.col("vec").alias("qvec"))
-    cand = probes.join(assigned, ["g", "list"]).join(qv, ["g", "qid"])
-    dist = F.aggregate(F.zip_with("qvec", "vec", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda s, x: s + x)
-    scored = cand.select("g", F.col("qid").alias("image_id"), F.col("id").alias("neighbor_id"), dist.alias("distance"))
+                yield pd.DataFrame(out, columns=["g", "id", "vec", "piece", "lists"])
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        qs, cs = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1].sort_values("id", kind="stable")
+        found = [np.zeros((3, 0))]
+        if len(qs) and len(cs):
+            qv, cv = np.stack(qs["vec"].to_numpy()), np.stack(cs["vec"].to_numpy())
+            asked, member = np.concatenate(qs["lists"].to_numpy()), np.concatenate(cs["lists"].to_numpy())
+            asker = np.repeat(np.arange(len(qs)), [len(x) for x in qs["lists"]])
+            for one in np.unique(member):
+                q, c = asker[asked == one], np.flatnonzero(member == one)
+                for start, d in l1_distances(qv[q], cv[c]):
+                    best = np.argsort(d, axis=1, kind="stable")[:, :k]
+                    found.append(np.stack([np.repeat(q[start:start + len(d)], best.shape[1]), c[best].ravel(),
+                                           np.take_along_axis(d, best, axis=1).ravel()]))
+        q, c, d = np.concatenate(found, axis=1)
+        order = np.lexsort((c, d, q))
+        q, c, d = q[order].astype(np.int64), c[order].astype(np.int64), d[order]
+        kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+        return pd.DataFrame({"g": pdf["g"].iloc[0], "image_id": qs["id"].to_numpy()[q[kept]],
+                             "neighbor_id": cs["id"].to_numpy()[c[kept]], "distance": d[kept]})
+
+    probes = queries.select("g", "id", "vec").mapInPandas(probe, "g string, id long, vec array<double>, piece int, lists array<int>")
+    assigned = assigned.withColumn("piece", F.expr(f"list div {LISTS_TOGETHER}").cast("int"))
+    # Large pieces are cut: every part of one side meets every part of the other.
+    parts = assigned.groupBy("g", "piece").agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).cast("int").alias("parts"))
+    most = queries.groupBy("g").count().agg(F.max("count")).first()[0] or 0
+    query_parts = max(1, -(-most // PIECE_ROWS))
+
+    def own(n: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64("id"), n).cast("int")
+
+    def every(n: F.Column) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    q = probes.join(parts, ["g", "piece"]).select(
+        "g", "piece", "id", "vec", "lists", F.lit(0).alias("side"), own(F.lit(query_parts)).alias("qp"), every(F.col("parts")).alias("cp"))
+    c = assigned.join(parts, ["g", "piece"]).select(
+        "g", "piece", "id", "vec", F.array("list").alias("lists"), F.lit(1).alias("side"), every(F.lit(query_parts)).alias("qp"),
+        own(F.col("parts")).alias("cp"))
+    near = q.unionByName(c).groupBy("g", "piece", "qp", "cp").applyInPandas(search, KNN_OUT)
     w2 = Window.partitionBy("g", "image_id").orderBy("distance", "neighbor_id")
-    return scored.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
+    return near.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
 
 
 def _tmp_table(spark, name: str) -> str:

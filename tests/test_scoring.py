@@ -104,3 +104,19 @@ def test_nearest_class_recall_agrees_with_neighbours(spark, sf001):
         hit5 = len({x.image_id for x in rows if x.same_class})
         assert r.test_images == len(images)
         assert abs(r.recall_at_1 - hit1 / len(images)) < 1e-12 and abs(r.recall_at_5 - hit5 / len(images)) < 1e-12
+
+
+def test_list_search_sends_few_rows_and_finds_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(sc, "LISTS_TOGETHER", 3)
+    monkeypatch.setattr(sc, "PIECE_ROWS", 25)
+    vectors = np.random.default_rng(5).integers(0, 6, (260, 3)).astype(float)  # coarse, so that distances tie
+    rows = spark.createDataFrame([("m", k, v.tolist()) for k, v in enumerate(vectors)], "g string, id long, vec array<double>")
+    found = sc.ivf_knn(rows.where("id < 60"), rows.where("id >= 60"), 4, probe_share=1.0)
+    # Pairs of vectors are compared inside tasks; they are not rows that a join writes to disk.
+    assert "FlatMapGroupsInPandas" in found._jdf.queryExecution().toString()
+    nearest = {(r.image_id, r["rank"]): (r.neighbor_id, r.distance) for r in found.collect()}
+    for q in range(60):
+        d = np.abs(vectors[60:] - vectors[q]).sum(axis=1)
+        order = np.lexsort((np.arange(len(d)), d))[:4]
+        assert [nearest.pop((q, k + 1)) for k in range(4)] == [(int(c) + 60, d[c]) for c in order]
+    assert not nearest
