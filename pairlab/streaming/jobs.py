@@ -20,7 +20,7 @@ from ..operators import history as hist
 from ..operators.checkpoints import collect_models
 from ..operators.raw_images import decode_content, reject_reason
 from ..operators.sinks import write_png_files
-from ..session import join_path, ship_package
+from ..session import few_images_together, join_path, ship_package
 from ..sources.tables import IMAGE_FILES, RUN_METRICS
 from .tables import batch_path, completed_batches, list_folder, merge_batch_into, read_batches, read_merged, write_once
 from .tracker import track_paths
@@ -32,6 +32,7 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
                  max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """A stream over the Parquet files landing anywhere under ``landing_dir``, oldest first."""
     ship_package(spark)
+    few_images_together(spark)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .option("recursiveFileLookup", "true").parquet(landing_dir))
 
@@ -129,6 +130,7 @@ def stream_class_folders(spark: SparkSession, folder: str, out_dir: str, max_fil
     are listed in ``<out>/filed`` with a ``reason``; of files that share a target none is returned.
     """
     ship_package(spark)
+    few_images_together(spark)
     log = join_path(out_dir, "filed")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:

@@ -7,9 +7,11 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pairlab.functions import pixels, png
+from pairlab.sources import tables
 
 
 def test_resize_row():
@@ -146,3 +148,18 @@ def test_resize_matches_its_definition(shape, target):
     rng = np.random.default_rng(sum(shape))
     img = rng.integers(0, 256, shape, dtype=np.uint8)
     assert np.array_equal(pixels.resize(img, *target).astype(np.int64), _resize_by_definition(img, *target))
+
+
+def test_images_reach_workers_in_small_batches(spark, sf001):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for asked, used in (("10000", 512), ("0", 512), ("100", 100)):
+            spark.conf.set(key, asked)
+            images = tables.class_images(spark, sf001).select("image_id")
+            assert int(spark.conf.get(key)) == used
+            many = images.crossJoin(spark.range(20)).coalesce(1).select("image_id")
+            sizes = many.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+            assert sizes.agg({"n": "max"}).first()[0] <= used
+    finally:
+        spark.conf.set(key, before)
