@@ -173,8 +173,55 @@ KNN_OUT = T.StructType([
 ])
 
 
+def l1_distances(a: np.ndarray, b: np.ndarray):
+    """Distances of a few rows of ``a`` at a time to all of ``b``, with the first row's position.
+
+    Goes column by column, so that the sums stay in the processor's cache.
+    """
+    step, columns = max(1, 100_000 // max(1, len(b))), np.ascontiguousarray(b.T)
+    for s in range(0, len(a), step):
+        total = np.zeros((len(a[s:s + step]), len(b)), dtype=np.result_type(a, b))
+        gap = np.empty_like(total)
+        for x, y in zip(a[s:s + step].T, columns, strict=True):
+            np.subtract(x[:, None], y, out=gap)
+            total += np.abs(gap, out=gap)
+        yield s, total
+
+
+def nearest_vectors(queries: np.ndarray, candidates: np.ndarray, k: int):
+    """Positions and distances of the ``k`` nearest candidates of each query; of equal ones the first come first."""
+    for _, distances in l1_distances(queries, candidates):
+        for row in distances:
+            best = np.argsort(row, kind="stable")[:k]
+            yield best, row[best]
+
+
+def nearest_pictures(queries: np.ndarray, candidates: np.ndarray, k: int):
+    """Like ``nearest_vectors`` for the 8-bit pixels of pictures, and as exact.
+
+    Sums over squares of two pictures are at most as far apart as the pictures.  So standardised pictures
+    are only compared pixel by pixel if their sums are no farther apart than the ``k`` nearest found by sums.
+    """
+
+    def sums(rows: np.ndarray) -> np.ndarray:
+        return pixels.square_sums(rows) if rows.shape[1] == pixels.STD_BYTES else rows.astype(np.float64)
+
+    def distances(rows: np.ndarray, picture: np.ndarray) -> np.ndarray:
+        found = candidates[rows]
+        gaps = np.maximum(found, picture) - np.minimum(found, picture)
+        return gaps.sum(axis=1, dtype=np.int64)
+
+    for start, least in l1_distances(sums(queries), sums(candidates)):
+        for picture, low in zip(queries[start:], least, strict=False):
+            first = np.argpartition(low, min(k, len(low)) - 1)[:k]
+            near = np.flatnonzero(low <= distances(first, picture).max())
+            found = distances(near, picture)
+            best = np.argsort(found, kind="stable")[:k]
+            yield near[best], found[best]
+
+
 def blocked_knn(queries: DataFrame, candidates: DataFrame, k: int, kind: str = "array",
-                block_rows: int = 1024, group_col: str = "g") -> DataFrame:
+                block_rows: int = 8192, group_col: str = "g") -> DataFrame:
     """Exact ``k`` nearest candidates by L1 distance for every query, per group ``g``.
 
     Inputs are ``(g, id, vec)`` with ``vec`` an ``array<double>`` (``kind="array"``) or
@@ -195,28 +242,17 @@ def blocked_knn(queries: DataFrame, candidates: DataFrame, k: int, kind: str = "
     both = q.unionByName(c)
 
     def top(pdf: pd.DataFrame) -> pd.DataFrame:
-        qs, cs = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1]
+        qs, cs = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1].sort_values("id", kind="stable")
         if len(qs) == 0 or len(cs) == 0:
             return pd.DataFrame(columns=[f.name for f in KNN_OUT.fields])
         if kind == "bytes":
-            cv = np.frombuffer(b"".join(cs["vec"]), dtype=np.uint8).reshape(len(cs), -1).astype(np.int32)
-            qv = np.frombuffer(b"".join(qs["vec"]), dtype=np.uint8).reshape(len(qs), -1).astype(np.int32)
+            qv, cv = (np.frombuffer(b"".join(x["vec"]), dtype=np.uint8).reshape(len(x), -1) for x in (qs, cs))
         else:
-            cv = np.stack(cs["vec"].to_numpy())
-            qv = np.stack(qs["vec"].to_numpy())
-        cid = cs["id"].to_numpy()
-        out_q, out_n, out_d = [], [], []
-        step = max(1, 2_000_000 // max(1, cv.size))
-        for s in range(0, len(qv), step):
-            d = np.abs(qv[s:s + step, None, :] - cv[None, :, :]).sum(axis=2)
-            for r in range(d.shape[0]):
-                order = np.lexsort((cid, d[r]))[:k]
-                out_q.extend([qs["id"].iloc[s + r]] * len(order))
-                out_n.extend(cid[order])
-                out_d.extend(d[r][order])
-        return pd.DataFrame({"g": pdf[group_col].iloc[0], "image_id": np.asarray(out_q, dtype=np.int64),
-                             "neighbor_id": np.asarray(out_n, dtype=np.int64),
-                             "distance": np.asarray(out_d, dtype=np.float64)})
+            qv, cv = (np.stack(x["vec"].to_numpy()) for x in (qs, cs))
+        places, distances = zip(*(nearest_pictures if kind == "bytes" else nearest_vectors)(qv, cv, k), strict=True)
+        return pd.DataFrame({"g": pdf[group_col].iloc[0], "image_id": np.repeat(qs["id"].to_numpy(), [len(x) for x in places]).astype(np.int64),
+                             "neighbor_id": cs["id"].to_numpy()[np.concatenate(places)].astype(np.int64),
+                             "distance": np.concatenate(distances).astype(np.float64)})
 
     part = both.groupBy(group_col, "qb", "cb").applyInPandas(top, KNN_OUT)
     w = Window.partitionBy("g", "image_id").orderBy("distance", "neighbor_id")
@@ -228,13 +264,6 @@ def blocked_knn(queries: DataFrame, candidates: DataFrame, k: int, kind: str = "
 LISTS_TOGETHER, PIECE_ROWS = 16, 20_000
 
 
-def l1_distances(a: np.ndarray, b: np.ndarray):
-    """Distances of a few rows of ``a`` at a time to all of ``b``, with the first row's position."""
-    step = max(1, 2_000_000 // max(1, b.size))
-    for s in range(0, len(a), step):
-        yield s, np.abs(a[s:s + step, None, :] - b[None, :, :]).sum(axis=2)
-
-
 ASSIGNED = T.StructType([
     T.StructField("g", T.StringType()),
     T.StructField("id", T.LongType()),

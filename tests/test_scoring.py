@@ -120,3 +120,20 @@ def test_list_search_sends_few_rows_and_finds_the_nearest(spark, monkeypatch):
         order = np.lexsort((np.arange(len(d)), d))[:4]
         assert [nearest.pop((q, k + 1)) for k in range(4)] == [(int(c) + 60, d[c]) for c in order]
     assert not nearest
+
+
+def test_nearest_pictures_are_exact_with_few_compared(monkeypatch):
+    rng = np.random.default_rng(5)
+    kinds = np.kron(rng.integers(0, 200, (20, 4, 4, 4)), np.ones((1, 8, 8, 1), dtype=np.int64))
+    pictures = (kinds[rng.integers(0, 20, 300)] + rng.integers(0, 50, (300, 32, 32, 4))).astype(np.uint8).reshape(300, -1)
+    queries, candidates = pictures[:40], np.concatenate([pictures[40:], pictures[30:60]])
+    compared = []
+    maximum = np.maximum
+    monkeypatch.setattr(np, "maximum", lambda a, b: (compared.append(len(a)), maximum(a, b))[1])
+    found = list(sc.nearest_pictures(queries, candidates, 3))
+    assert len(found) == 40 and sum(compared) < 40 * len(candidates) / 4
+    for query, (places, distances) in zip(queries, found, strict=True):
+        every = np.abs(candidates.astype(np.int64) - query).sum(axis=1)
+        best = np.argsort(every, kind="stable")[:3]
+        assert places.tolist() == best.tolist() and distances.tolist() == every[best].tolist()
+    assert [len(places) for places, _ in sc.nearest_pictures(queries[:2], candidates[:2], 5)] == [2, 2]
