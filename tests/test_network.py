@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 
+import threading
+
 import numpy as np
 import pytest
 
 from pairlab.functions import network as N
 from pairlab.functions import pixels
 from pairlab.operators import training
+from pairlab.plans import training as jobs
 
 
 @pytest.mark.parametrize("preset", ["regularized", "plain"])
@@ -119,6 +122,14 @@ def test_continued_training_starts_adam_anew(spark, tmp_path):
     assert {(r.split, r.epoch, r.step) for r in history.collect()} == {("train", 65, 65), ("validation", 65, 65)}
 
 
+def test_settings_are_trained_side_by_side(spark, sf001, monkeypatch):
+    both, train = threading.Barrier(2, timeout=60), training.train_pair_model
+    monkeypatch.setattr(jobs, "train_pair_model", lambda *args, **how: (both.wait(), train(*args, **how))[1])
+    rows = jobs.compare_training_settings(spark, sf001, epochs=1, settings={"default": {}, "dropout_rate": {"dropout": 0.5}}).collect()
+    assert [(r.setting, r.dropout_rate) for r in rows] == [("default", 0.75), ("dropout_rate", 0.5)]
+    assert [r.best for r in rows].count(True) == 1
+
+
 def _embed_by_definition(p, x, preset):
     """One image through the layers exactly as they are defined, with plain loops."""
     def conv(inp, w, b):
