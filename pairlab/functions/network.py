@@ -167,8 +167,8 @@ def encode(p: dict, x: np.ndarray, preset: str, train: bool = False, rng=None, d
 
 
 def embed(p: dict, x: np.ndarray, preset: str, chunk: int = 128) -> np.ndarray:
-    """Inference embeddings in chunks, so the convolution patches of a large batch never
-    need more than ``chunk`` images' worth of memory (about 150 MB for 128 images)."""
+    """Inference embeddings in chunks, so what the convolutions copy of a large batch never
+    need more than ``chunk`` images' worth of memory (about 30 MB for 128 images)."""
     if len(x) <= chunk:
         return encode(p, x, preset)
     return np.concatenate([encode(p, x[i:i + chunk], preset) for i in range(0, len(x), chunk)])
