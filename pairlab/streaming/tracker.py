@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import names
-from ..operators.raw_images import decode_content
+from ..operators.raw_images import decode_one
 from ..session import ship_package
 
 STATE = T.StructType([
@@ -46,22 +46,25 @@ CHANGES = T.StructType([
 OUT_COLS = [f.name for f in CHANGES.fields]
 
 
-def _track(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True)
-    rows = sorted(pdf.itertuples(index=False), key=lambda r: (r.la, r.mt, r.content_order), reverse=True)
-    best = rows[0]
-    old_class = None
-    if state.exists:
-        la, mt, digest, old_class = state.get
-        if (best.la, best.mt, best.digest) <= (la, mt, digest):
-            return
-    usable = best.status == "ok" and best.class_key is not None and not pd.isna(best.class_key)
-    new_class = best.class_key if usable else None
-    state.update((int(best.la), int(best.mt), best.digest, new_class))
-    out = {c: [getattr(best, c)] for c in OUT_COLS if c not in ("class_key", "old_class")}
-    out["class_key"] = [new_class]
-    out["old_class"] = [old_class]
-    yield pd.DataFrame(out)[OUT_COLS]
+def _tracker(strict: bool, with_pixels: bool):
+    """The state function of one path: opens its newest image and compares it with the stored version."""
+
+    def track(key, batches, state):
+        rows = sorted((r for pdf in batches for r in pdf.itertuples(index=False)), key=lambda r: (r.la, r.mt, r.content), reverse=True)
+        best = rows[0]
+        opened = [decode_one(r.content, strict) for r in (rows if strict else rows[:1])]
+        status, height, width, channels, _, data = opened[0]
+        old_class = None
+        if state.exists:
+            la, mt, digest, old_class = state.get
+            if (best.la, best.mt, best.digest) <= (la, mt, digest):
+                return
+        new_class = best.class_key if status == "ok" and not pd.isna(best.class_key) else None
+        state.update((int(best.la), int(best.mt), best.digest, new_class))
+        yield pd.DataFrame([(best.path, best.la, best.mt, best.digest, best.length, status, new_class, best.target, old_class,
+                             height, width, channels, data if with_pixels else None)], columns=OUT_COLS)
+
+    return track
 
 
 def _micros(c: str) -> F.Column:
@@ -69,17 +72,21 @@ def _micros(c: str) -> F.Column:
     return F.unix_micros(F.col(c).cast("timestamp"))
 
 
-def track_paths(landed: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Change rows of the per-path current version from a stream of raw listing rows."""
+def track_paths(landed: DataFrame, on_error: str = "drop", with_pixels: bool = True) -> DataFrame:
+    """Change rows of the per-path current version from a stream of raw listing rows.
+
+    Files are shuffled as they landed and opened where the state of their path is kept, so a batch
+    that came in one large file is decoded by all cores.  ``on_error`` is that of ``decode_content``.
+    Without ``with_pixels``, ``data`` is null.
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError("on_error must be 'fail' or 'drop'")
     ship_package(landed.sparkSession)
-    prepared = landed.select(
+    spread = landed.select("path", "landed_at", "modification_time", "length", "content").repartition("path")
+    prepared = spread.select(
         "path", _micros("landed_at").alias("la"), _micros("modification_time").alias("mt"),
         F.sha2("content", 256).alias("digest"), "length", "content",
         names.class_key(names.file_name("path")).alias("class_key"))
     prepared = prepared.withColumn("target", names.class_target("path", "class_key"))
-    decoded = decode_content(prepared.withColumn("content_order", F.col("content")), on_error)
-    decoded = decoded.drop("mode")
-    in_schema_cols = ["path", "la", "mt", "digest", "length", "content_order", "class_key", "target", "status",
-                      "height", "width", "channels", "data"]
-    return decoded.select(*in_schema_cols).groupBy("path").applyInPandasWithState(
-        _track, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+    return prepared.groupBy("path").applyInPandasWithState(
+        _tracker(on_error == "fail", with_pixels), CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairlab.plans import raw_images
 from pairlab.sources import tables
 from pairlab.streaming import jobs
+from pairlab.streaming.tracker import track_paths
 
 
 def _land(spark, df, time_col, folder):
@@ -53,6 +54,15 @@ def test_class_filing_equals_batch_and_survives_restart(spark, odd):
     assert max(per_batch.values()) <= 2
 
 
+def test_images_of_one_large_file_are_opened_by_many_tasks(spark, odd, tmp_path, capsys):
+    tables.image_files(spark, odd).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    track_paths(jobs.read_landing(spark, str(tmp_path / "landing"), tables.IMAGE_FILES)).explain()
+    plan = capsys.readouterr().out
+    # The only Python step comes after rows are spread by path, which also serves the state.
+    assert "FlatMapGroupsInPandasWithState" in plan and "EvalPython" not in plan
+    assert plan.count("Exchange hashpartitioning(path") == 1
+
+
 def test_counts_feed_and_volume(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-test-")
     files = tables.image_files(spark, odd)
