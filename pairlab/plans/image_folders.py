@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import names
 from ..operators import raw_images as ri
 from ..operators.sinks import write_png_files
-from ..session import fresh_dir, join_path, ship_package
+from ..session import few_images_together, fresh_dir, join_path, ship_package, small_files_together
 from ..sources.files import read_images
 from ..sources.stores import file_store, write_file
 from ..streaming.jobs import stream_class_folders
@@ -34,6 +34,10 @@ def skipped_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(found, "path string, reason string")
 
 
+def is_jpeg() -> F.Column:
+    return F.startswith("content", F.lit(JPEG_START))
+
+
 def decode_jpegs(files: DataFrame, out: str) -> DataFrame:
     """Pixels of the JPEG files among ``files`` (``path``, ``content``), whatever their names.
 
@@ -49,7 +53,7 @@ def decode_jpegs(files: DataFrame, out: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["path"], batch["name"]], names=["path", "name"])
 
     spark = files.sparkSession
-    jpegs = files.where(F.startswith("content", F.lit(JPEG_START))).select("path", F.concat(F.sha2("path", 256), F.lit(".jpg")).alias("name"), "content")
+    jpegs = files.where(is_jpeg()).select("path", F.concat(F.sha2("path", 256), F.lit(".jpg")).alias("name"), "content")
     jpegs.mapInArrow(write, "path string, name string").write.parquet(join_path(out, "names"))
     named = spark.read.schema("path string, name string").parquet(join_path(out, "names"))
     if named.isEmpty():
@@ -65,10 +69,13 @@ def standardize_folders(spark: SparkSession, root: str, out: str) -> DataFrame:
     both from the collection on.  ``<out>/rejects`` lists the other files with a ``reason``:
     ``hidden``, ``empty``, ``undecodable``, or ``target_collision`` if two files would get one name.
     """
-    files = folder_files(spark, root)
+    few_images_together(spark)
+    small_files_together(spark)
+    # Opening many small files is slow, so they are read once; the bytes of JPEG files are kept for their own decoder.
+    files = folder_files(spark, root).withColumn("jpeg", F.when(is_jpeg(), F.col("content")))
     ri.decode_content(files, "drop").write.parquet(join_path(out, "decoded"))
     decoded = spark.read.parquet(join_path(out, "decoded"))
-    jpegs = decode_jpegs(files, join_path(out, "jpeg"))
+    jpegs = decode_jpegs(decoded.select("path", F.col("jpeg").alias("content")), join_path(out, "jpeg"))
     good = decoded.where("status = 'ok'").select(jpegs.columns).unionByName(jpegs)
     target = F.concat_ws("/", names.folder_from_end("path", 2), names.png_name(names.file_name("path")))
     good = ri.with_collisions(good.withColumn("target", target))
@@ -81,7 +88,7 @@ def standardize_folders(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.parquet(join_path(out, "names"))
 
 
-def ingest_image_folders(spark: SparkSession, root: str, out_dir: str | None = None, max_files: int = 1000) -> DataFrame:
+def ingest_image_folders(spark: SparkSession, root: str, out_dir: str | None = None, max_files: int = 10_000) -> DataFrame:
     """Standardise the collections under ``root``, stream the result, and file each picture under its split and class.
 
     Returns ``path`` (from the collection on), ``split``, ``class_key``, ``target`` and ``data``, the

@@ -20,7 +20,7 @@ from ..operators import history as hist
 from ..operators.checkpoints import collect_models
 from ..operators.raw_images import decode_content, reject_reason
 from ..operators.sinks import write_png_files
-from ..session import few_images_together, join_path, ship_package
+from ..session import few_images_together, join_path, ship_package, small_files_together
 from ..sources.tables import IMAGE_FILES, RUN_METRICS
 from .tables import batch_path, completed_batches, list_folder, merge_batch_into, read_batches, read_merged, write_once
 from .tracker import track_paths
@@ -131,6 +131,7 @@ def stream_class_folders(spark: SparkSession, folder: str, out_dir: str, max_fil
     """
     ship_package(spark)
     few_images_together(spark)
+    small_files_together(spark)
     log = join_path(out_dir, "filed")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:

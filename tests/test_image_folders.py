@@ -6,6 +6,7 @@ import numpy as np
 
 from pairlab.functions import png
 from pairlab.plans import image_folders
+from pairlab.session import small_files_together
 from pairlab.streaming import jobs
 
 
@@ -53,3 +54,16 @@ def test_png_and_jpeg_files_whatever_their_names(spark, tmp_path):
     log = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/class_folders/filed")
     assert {(r.path, r.reason) for r in log.where("reason is not null").collect()} == {("cards/none.png", "no_class"), ("other/1.png", "unknown_collection")}
     assert log.count() == 5
+
+
+def test_tasks_take_many_small_files(spark, tmp_path):
+    for k in range(200):
+        (tmp_path / f"{k}.png").write_bytes(png.encode(1, 1, 1, bytes([k])))
+    small_files_together(spark)
+    spark.sparkContext.setJobGroup("many-small-files", "")
+    files = spark.read.format("binaryFile").load([str(p) for p in tmp_path.glob("*.png")])
+    assert files.select("content").distinct().count() == 200
+    status, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("many-small-files") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * cores
