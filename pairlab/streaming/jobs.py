@@ -183,7 +183,7 @@ def stream_class_counts(spark: SparkSession, landing_dir: str, out_dir: str, max
             rows = prev.unionByName(rows).groupBy("class_key").agg(F.sum("images").alias("images"))
         write_once(rows.select("class_key", F.col("images").cast("long").alias("images")), batch_path(root, batch_id))
 
-    changes = track_paths(read_landing(spark, landing_dir, IMAGE_FILES, max_files), "drop")
+    changes = track_paths(read_landing(spark, landing_dir, IMAGE_FILES, max_files), "drop", with_pixels=False)
     _run(changes.select("path", "class_key", "old_class").writeStream.foreachBatch(per_batch), out_dir)
     last = _latest_counts(spark, root)
     if last is None:

@@ -63,6 +63,14 @@ def test_images_of_one_large_file_are_opened_by_many_tasks(spark, odd, tmp_path,
     assert plan.count("Exchange hashpartitioning(path") == 1
 
 
+def test_paths_are_tracked_without_pixels(spark, odd, tmp_path):
+    tables.image_files(spark, odd).write.parquet(str(tmp_path / "landing"))
+    changes = track_paths(jobs.read_landing(spark, str(tmp_path / "landing"), tables.IMAGE_FILES), with_pixels=False)
+    changes.writeStream.format("memory").queryName("tracked").trigger(availableNow=True).start().awaitTermination()
+    found = spark.table("tracked").where("status = 'ok'")
+    assert found.where("height > 0").count() == found.count() > 0 == found.where("data is not null").count()
+
+
 def test_counts_feed_and_volume(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-test-")
     files = tables.image_files(spark, odd)
