@@ -37,6 +37,18 @@ def test_gradients_match_finite_differences(preset):
         assert abs(num - g[k][idx]) <= 2e-3 * max(1e-3, abs(num) + abs(g[k][idx])), k
 
 
+@pytest.mark.parametrize("preset", ["regularized", "plain"])
+def test_single_precision_is_kept_through_all_layers(preset):
+    cfg, rng = N.TrainConfig(preset=preset), np.random.default_rng(0)
+    p, x, y = N.init_params(preset, 1), rng.random((6, 4, 32, 32)), np.array([0, 1, 1])
+    loss, grads, _ = N.loss_and_grads(p, x[:3], x[3:], y, cfg, np.random.default_rng(1))
+    single = {k: a.astype(np.float32) for k, a in p.items()}, x[:3].astype(np.float32), x[3:].astype(np.float32)
+    near, found, _ = N.loss_and_grads(*single, y, cfg, np.random.default_rng(1))
+    assert abs(near - loss) < 1e-5
+    assert {g.dtype for g in found.values()} == {np.dtype(np.float32)}
+    assert all(np.allclose(found[k], grads[k], atol=1e-4 * max(1e-3, np.abs(grads[k]).max())) for k in grads)
+
+
 def test_softmax_loss_examples():
     s = np.array([[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]])
     loss, _ = N.pair_loss(s, np.array([0, 0, 0]), "regularized")
