@@ -106,6 +106,16 @@ def test_workers_share_each_batch(spark, tmp_path):
     assert history.where("metric = 'Top1Accuracy'").count() == 3
 
 
+def test_single_precision_takes_the_same_steps(spark, tmp_path):
+    train, layers = _samples(spark, 70, 5), {}
+    for precision in ("float64", "float32"):
+        layers[precision], history = training.train_pair_model(train, train, N.TrainConfig(epochs=3, precision=precision), str(tmp_path / precision))
+        assert (history.where("metric = 'Loss'").count(), history.where("metric = 'Top1Accuracy'").count()) == (9, 3)
+    # Normalisation cancels the bias of a filter that is always active.  Its gradient is rounding alone, which Adam
+    # turns into whole steps; all else stays close.
+    assert all(np.median(np.abs(a - layers["float32"][k])) < 1e-5 for k, a in layers["float64"].items())
+
+
 @pytest.mark.parametrize("sizes", [[7], [5, 5, 5], [0, 9, 4], [1, 30, 2, 8]])
 def test_rows_of_all_workers_take_every_place_once(sizes):
     places = [training.places_in_all(sizes, w) for w in range(len(sizes))]
