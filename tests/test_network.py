@@ -116,6 +116,11 @@ def test_single_precision_takes_the_same_steps(spark, tmp_path):
     assert all(np.median(np.abs(a - layers["float32"][k])) < 1e-5 for k, a in layers["float64"].items())
 
 
+@pytest.mark.parametrize("preset,batch,cores,workers", [("plain", 32, 12, 8), ("plain", 32, 4, 4), ("regularized", 32, 12, 4), ("plain", 2, 12, 1)])
+def test_more_workers_share_batches_without_normalisation(preset, batch, cores, workers):
+    assert training.crew_size(N.TrainConfig(preset=preset, batch_size=batch), cores) == workers
+
+
 @pytest.mark.parametrize("sizes", [[7], [5, 5, 5], [0, 9, 4], [1, 30, 2, 8]])
 def test_rows_of_all_workers_take_every_place_once(sizes):
     places = [training.places_in_all(sizes, w) for w in range(len(sizes))]
